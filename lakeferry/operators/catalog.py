@@ -276,3 +276,109 @@ def table_presence(src_objects: DataFrame, lake_tables: DataFrame) -> DataFrame:
         F.coalesce(F.col("in_source"), F.lit(False)).alias("in_source"),
         F.coalesce(F.col("in_lake"), F.lit(False)).alias("in_lake"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+BASE_COLUMNS_SQL = """
+SELECT c.* FROM src_columns c
+WHERE EXISTS (SELECT 1 FROM src_objects o WHERE o.table_type = 'BASE TABLE'
+  AND o.database_name = c.table_catalog AND o.schema_name = c.table_schema AND o.table_name = c.table_name)
+"""
+
+CATALOG_TABLES_SQL = """
+SELECT 'source' AS tier, lower(database_name || '_' || schema_name) AS schema, table_name
+FROM src_objects WHERE table_type = 'BASE TABLE'
+UNION ALL
+SELECT 'lake', CASE WHEN ends_with(namespace, '_glue') THEN left(namespace, length(namespace) - 5) ELSE namespace END,
+       table_name
+FROM lake_tables
+UNION ALL
+SELECT 'target', table_schema, table_name FROM target_tables WHERE table_type = 'BASE TABLE'
+"""
+
+CATALOG_COLUMNS_SQL = f"""
+SELECT table_catalog, table_schema, table_name, CAST(ordinal_position AS INT) AS ordinal, column_name, data_type,
+       CAST(char_max_length AS INT) AS char_length, CAST(numeric_precision AS INT) AS numeric_precision,
+       CAST(numeric_scale AS INT) AS numeric_scale, is_nullable
+FROM ({BASE_COLUMNS_SQL})
+"""
+
+CATALOG_PRIMARY_KEYS_SQL = """
+SELECT table_catalog, table_schema, table_name, min(constraint_name) AS constraint_name,
+       list(column_name ORDER BY constraint_name, ordinal_position) AS key_columns
+FROM src_key_columns WHERE lower(constraint_name) LIKE 'pk_%'
+GROUP BY table_catalog, table_schema, table_name
+"""
+
+CATALOG_ROW_COUNTS_SQL = """
+SELECT 'source' AS tier, lower(o.database_name || '_' || o.schema_name) AS schema, o.table_name,
+       CAST(sum(p.rows) AS BIGINT) AS row_count
+FROM src_objects o JOIN src_partitions p ON p.object_id = o.object_id AND p.index_id IN (0, 1)
+WHERE o.table_type = 'BASE TABLE'
+GROUP BY o.object_id, o.database_name, o.schema_name, o.table_name
+UNION ALL
+SELECT 'target', table_schema, table_name, CAST(table_rows AS BIGINT) FROM target_tables WHERE table_type = 'BASE TABLE'
+"""
+
+SPLIT_COLUMN_SQL = f"""
+SELECT table_catalog, table_schema, table_name,
+       arg_min(column_name, ordinal_position)
+         FILTER (WHERE lower(data_type) IN ('int', 'bigint', 'smallint', 'tinyint')) AS split_column
+FROM ({BASE_COLUMNS_SQL}) GROUP BY table_catalog, table_schema, table_name
+"""
+
+DATE_COLUMN_SQL = f"""
+SELECT table_catalog, table_schema, table_name,
+       arg_min(column_name,
+               CASE WHEN contains(lower(column_name), 'create') OR contains(lower(column_name), 'date')
+                         OR contains(lower(column_name), 'time') THEN 0 ELSE 1000000 END + ordinal_position)
+         FILTER (WHERE lower(data_type) IN ('date', 'datetime', 'datetime2', 'smalldatetime')) AS date_column
+FROM ({BASE_COLUMNS_SQL}) GROUP BY table_catalog, table_schema, table_name
+"""
+
+CHANGE_TIME_COLUMNS_SQL = f"""
+SELECT table_catalog, table_schema, table_name, column_name, CAST(ordinal_position AS INT) AS ordinal
+FROM ({BASE_COLUMNS_SQL})
+WHERE lower(data_type) IN ('datetime', 'datetime2', 'date')
+  AND column_name IN ('CreatedAt', 'UpdatedAt', 'created_at', 'updated_at', 'CreateDate', 'ModifiedDate')
+"""
+
+SELECT_TABLES_SQL = """
+SELECT database_name, schema_name, table_name FROM src_objects WHERE table_type = 'BASE TABLE'
+"""
+
+RESUME_TABLES_FROM_LEDGER_SQL = """
+WITH l AS (SELECT table_name, CAST(row_number() OVER (ORDER BY table_name) AS INT) AS position
+           FROM src_objects WHERE table_type = 'BASE TABLE' AND database_name = 'CoreLedger' AND schema_name = 'dbo')
+SELECT table_name, position FROM l
+WHERE position >= (SELECT min(position) FROM l WHERE table_name = 'LedgerLines')
+"""
+
+MISSING_TABLES_SQL = """
+SELECT o.database_name, o.schema_name, o.table_name FROM src_objects o
+WHERE o.table_type = 'BASE TABLE' AND NOT EXISTS (
+  SELECT 1 FROM lake_tables l
+  WHERE l.namespace = lower(o.database_name || '_' || o.schema_name) || '_glue' AND l.table_name = lower(o.table_name))
+"""
+
+EXTRA_TABLES_SQL = """
+WITH s AS (SELECT DISTINCT lower(database_name || '_' || schema_name) AS s, lower(table_name) AS n
+           FROM src_objects WHERE table_type = 'BASE TABLE')
+SELECT 'lake' AS tier, namespace AS schema, table_name FROM lake_tables l
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.s || '_glue' = l.namespace AND s.n = l.table_name)
+UNION ALL
+SELECT 'target', table_schema, table_name FROM target_tables t
+WHERE table_type = 'BASE TABLE' AND NOT EXISTS (SELECT 1 FROM s WHERE s.s = t.table_schema AND s.n = lower(t.table_name))
+"""
+
+TABLE_PRESENCE_SQL = """
+WITH src AS (SELECT DISTINCT lower(database_name || '_' || schema_name) AS target_schema, lower(table_name) AS table_name
+             FROM src_objects WHERE table_type = 'BASE TABLE'),
+     lk AS (SELECT DISTINCT CASE WHEN ends_with(namespace, '_glue') THEN left(namespace, length(namespace) - 5)
+                                 ELSE namespace END AS target_schema,
+                            lower(table_name) AS table_name FROM lake_tables)
+SELECT coalesce(src.target_schema, lk.target_schema) AS target_schema, coalesce(src.table_name, lk.table_name) AS table_name,
+       src.table_name IS NOT NULL AS in_source, lk.table_name IS NOT NULL AS in_lake
+FROM src FULL OUTER JOIN lk ON src.target_schema = lk.target_schema AND src.table_name = lk.table_name
+"""

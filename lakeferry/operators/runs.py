@@ -86,3 +86,42 @@ def failure_digest(load_runs: DataFrame, head_chars: int = ERROR_HEAD_CHARS) ->
         F.min("started_at").alias("first_seen"),
         F.max("started_at").alias("last_seen"),
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+
+RUN_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM load_runs),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_id, source_database, source_schema, table_name
+                                                  ORDER BY attempt DESC, started_at DESC, attempt_id DESC) AS rn FROM a)
+      WHERE rn = 1),
+t AS (SELECT job_id, arg_max(job_kind, started_at) AS job_kind, count(*) AS tables,
+             count(*) FILTER (WHERE status = 'success') AS successful, count(*) FILTER (WHERE status = 'failed') AS failed
+      FROM o GROUP BY job_id),
+s AS (SELECT job_id, min(started_at) AS started_at,
+             CASE WHEN count(*) FILTER (WHERE finished_at IS NULL) > 0 THEN NULL ELSE max(finished_at) END AS finished_at
+      FROM a GROUP BY job_id)
+SELECT t.job_id, t.job_kind, t.tables, t.successful, t.failed, t.tables - t.successful - t.failed AS other,
+       s.started_at, s.finished_at, (epoch_us(s.finished_at) - epoch_us(s.started_at)) / 1e6 AS duration_seconds
+FROM t JOIN s USING (job_id)
+"""
+
+LATEST_RUN_STATUS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM load_runs),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_database, source_schema, table_name
+                                                  ORDER BY started_at DESC, attempt_id DESC) AS rn FROM a) WHERE rn = 1),
+g AS (SELECT source_database, source_schema, table_name, count(DISTINCT attempt_id) AS attempts,
+             max(finished_at) FILTER (WHERE status = 'success') AS last_success_at
+      FROM a GROUP BY source_database, source_schema, table_name)
+SELECT l.source_database, l.source_schema, l.table_name, l.job_id, l.status, l.error, g.attempts, g.last_success_at
+FROM l JOIN g USING (source_database, source_schema, table_name)
+"""
+
+FAILURE_DIGEST_SQL = """
+SELECT substring(error, 1, 200) AS error_head, count(DISTINCT attempt_id) AS attempts,
+       count(DISTINCT (source_database, source_schema, table_name)) AS tables,
+       min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM (SELECT DISTINCT * FROM load_runs)
+WHERE status IN ('failed', 'partial') AND error IS NOT NULL
+GROUP BY 1
+"""

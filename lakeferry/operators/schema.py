@@ -18,7 +18,7 @@ from lakeferry.functions.types import (
     spark_type_of,
     target_type_col,
 )
-from lakeferry.operators.catalog import TABLE_KEY, base_table_columns, base_tables
+from lakeferry.operators.catalog import BASE_COLUMNS_SQL, TABLE_KEY, base_table_columns, base_tables
 from lakeferry.operators.profile import col_of
 
 AUDIT_COLUMNS = tuple(name for name, _ in AUDIT_COLUMN_TYPES)
@@ -224,3 +224,67 @@ def conform_violations(df: DataFrame, catalog_rows: Sequence[Row]) -> DataFrame:
         for i, name, ttype, actual in specs
     ]
     return counted.select(F.inline(F.array(*rows)))
+
+
+# Reference SQL (DuckDB), used by the tests.
+
+TARGET_TYPE_SQL = """
+CASE WHEN t IN ('char', 'varchar') AND n > 0 THEN 'VARCHAR(' || least(n + greatest(50, least(n // 5, 500)), 65535) || ')'
+     WHEN t IN ('nchar', 'nvarchar') AND n > 0 THEN 'VARCHAR(' || least(2 * n + greatest(50, least(n // 5, 500)), 65535) || ')'
+     WHEN t IN ('varchar', 'nvarchar') AND n = -1 THEN 'STRING'
+     WHEN t IN ('char', 'nchar') THEN 'CHAR'
+     WHEN t IN ('varchar', 'nvarchar') THEN 'VARCHAR'
+     WHEN t IN ('decimal', 'numeric') THEN
+       CASE WHEN numeric_precision IS NOT NULL
+            THEN 'DECIMAL(' || CAST(numeric_precision AS INT) || ',' || coalesce(CAST(numeric_scale AS INT), 0) || ')'
+            ELSE 'DECIMAL' END
+     WHEN t IN ('binary', 'varbinary') THEN CASE WHEN n > 0 THEN 'VARBINARY(' || n || ')' ELSE 'VARBINARY' END
+     WHEN t = 'bit' THEN 'BOOLEAN' WHEN t IN ('tinyint', 'smallint') THEN 'SMALLINT' WHEN t = 'int' THEN 'INT'
+     WHEN t = 'bigint' THEN 'BIGINT' WHEN t = 'money' THEN 'DECIMAL(19,4)' WHEN t = 'smallmoney' THEN 'DECIMAL(10,4)'
+     WHEN t = 'float' THEN 'DOUBLE' WHEN t = 'real' THEN 'FLOAT' WHEN t IN ('text', 'ntext', 'xml') THEN 'STRING'
+     WHEN t = 'date' THEN 'DATE' WHEN t = 'time' THEN 'VARCHAR(16)'
+     WHEN t IN ('datetime', 'datetime2', 'smalldatetime') THEN 'DATETIME' WHEN t = 'datetimeoffset' THEN 'VARCHAR(34)'
+     WHEN t = 'image' THEN 'VARBINARY' WHEN t = 'uniqueidentifier' THEN 'VARCHAR(36)' WHEN t = 'json' THEN 'JSON'
+     ELSE 'STRING' END
+"""
+
+MAPPED_COLUMNS_SQL = f"""
+SELECT table_catalog, table_schema, table_name, CAST(ordinal_position AS INT) AS ordinal, column_name, is_nullable,
+       {TARGET_TYPE_SQL} AS target_type
+FROM (SELECT *, lower(data_type) AS t, CAST(char_max_length AS BIGINT) AS n FROM ({BASE_COLUMNS_SQL}))
+"""
+
+MAP_TYPES_SQL = f"""
+SELECT table_catalog, table_schema, table_name, ordinal, column_name, target_type FROM ({MAPPED_COLUMNS_SQL})
+"""
+
+UNMAPPED_TYPES_SQL = f"""
+SELECT lower(data_type) AS data_type, count(*) AS columns,
+       count(DISTINCT (table_catalog, table_schema, table_name)) AS tables
+FROM ({BASE_COLUMNS_SQL})
+WHERE lower(data_type) NOT IN ({", ".join(f"'{t}'" for t in KNOWN_SOURCE_TYPES)})
+GROUP BY 1
+"""
+
+TARGET_DDL_SQL = f"""
+WITH per AS (
+  SELECT table_catalog, table_schema, table_name,
+         string_agg('  `' || replace(column_name, '`', '``') || '` ' || target_type
+                    || CASE WHEN is_nullable = 'NO' THEN ' NOT NULL' ELSE '' END || ',', chr(10) ORDER BY ordinal) AS body,
+         arg_min('`' || replace(column_name, '`', '``') || '`', ordinal) AS c1,
+         count(*) FILTER (WHERE lower(column_name) IN ('migrated_at', 'source_schema')) AS collisions
+  FROM ({MAPPED_COLUMNS_SQL}) GROUP BY table_catalog, table_schema, table_name),
+t AS (SELECT DISTINCT database_name AS table_catalog, schema_name AS table_schema, table_name,
+             lower(database_name || '_' || schema_name) AS ts
+      FROM src_objects WHERE table_type = 'BASE TABLE')
+SELECT t.table_catalog, t.table_schema, t.table_name,
+       CASE WHEN per.body IS NULL OR per.collisions > 0 THEN NULL ELSE
+         'CREATE TABLE IF NOT EXISTS `' || replace(t.ts, '`', '``') || '`.`' || replace(t.table_name, '`', '``') || '` ('
+         || chr(10) || per.body || chr(10) || '  `migrated_at` VARCHAR(64),' || chr(10) || '  `source_schema` VARCHAR(255)'
+         || chr(10) || ') ENGINE=OLAP' || chr(10) || 'DUPLICATE KEY(' || per.c1 || ')' || chr(10)
+         || 'DISTRIBUTED BY HASH(' || per.c1 || ') BUCKETS 10' || chr(10) || 'PROPERTIES (' || chr(10)
+         || '  "replication_num" = "1",' || chr(10) || '  "compression" = "LZ4"' || chr(10) || ');' END AS ddl,
+       CASE WHEN per.body IS NULL THEN 'table has no column rows'
+            WHEN per.collisions > 0 THEN 'audit column collision' END AS error
+FROM t LEFT JOIN per USING (table_catalog, table_schema, table_name)
+"""

@@ -11,8 +11,13 @@ RUN_COLUMNS = (
 )
 
 
+#: Timestamps keep their microseconds in the report.
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def write_run_report(runs: DataFrame, path: str) -> DataFrame:
     """Write the distinct result rows as JSON to ``path``, replacing an earlier report
     there, and return the report read back with the input's schema."""
-    runs.dropDuplicates().write.mode("overwrite").json(path)
-    return runs.sparkSession.read.schema(runs.schema).json(path)
+    opts = {"timestampFormat": MICROS, "timestampNTZFormat": MICROS}
+    runs.dropDuplicates().write.mode("overwrite").options(**opts).json(path)
+    return runs.sparkSession.read.schema(runs.schema).options(**opts).json(path)

@@ -343,3 +343,113 @@ def failure_risk_model(spark, folder) -> DataFrame:
 
     e = _e(spark, folder)
     return failure_risk(e.load_runs, e.src_objects, e.src_columns, e.src_partitions)
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+#: The ledger's source columns in table order.
+LEDGER_COLUMNS = (
+    "LineId", "BranchCode", "AccountNo", "EntryType", "IsReversal", "LineNo", "Quantity", "Amount", "FeeAmount",
+    "FxRate", "Discount", "CurrencyCode", "Memo", "Notes", "ValueDate", "PostingTime", "CreatedAt", "ModifiedDate",
+    "OffsetStamp", "RowGuid", "Payload", "Attributes", "ExternalRef",
+)
+_COLS = ", ".join(LEDGER_COLUMNS)
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {n}"
+    for n in ("ledger_lines", "ledger_target") + METADATA_TABLES
+)
+
+COLUMN_BOUNDS_SQL = """
+SELECT 'LineId' AS column_name, CAST(coalesce(min(LineId), 0) AS BIGINT) AS lower_bound,
+       CAST(coalesce(max(LineId), 1000000) AS BIGINT) AS upper_bound
+FROM ledger_lines
+"""
+
+SPLIT_PLAN_SQL = """
+SELECT 'LineId' AS column, count(*) AS rows,
+       CAST(CASE WHEN count(*) < 10000 THEN 2 WHEN count(*) < 100000 THEN 4 WHEN count(*) < 500000 THEN 12
+                 WHEN count(*) < 1000000 THEN 16 WHEN count(*) < 10000000 THEN 20
+                 ELSE least(count(*) // 500000, 100) END AS INT) AS num_partitions,
+       CAST(coalesce(min(LineId), 0) AS BIGINT) AS lower_bound, CAST(coalesce(max(LineId), 1000000) AS BIGINT) AS upper_bound
+FROM ledger_lines
+"""
+
+LOADED_KEYS_SQL = "SELECT DISTINCT LineId FROM ledger_target"
+
+MISSING_ROWS_SQL = """
+SELECT * FROM ledger_lines l
+WHERE l.ExternalRef IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ledger_target t WHERE t.ExternalRef = l.ExternalRef)
+"""
+
+MISSING_ROWS_NULL_SAFE_SQL = """
+SELECT * FROM ledger_lines l
+WHERE NOT EXISTS (SELECT 1 FROM ledger_target t WHERE t.ExternalRef IS NOT DISTINCT FROM l.ExternalRef)
+"""
+
+MISSING_ROWS_BAG_SQL = f"SELECT {_COLS} FROM ledger_lines EXCEPT ALL SELECT {_COLS} FROM ledger_target"
+
+ORPHAN_TARGET_ROWS_SQL = """
+SELECT * FROM ledger_target t WHERE NOT EXISTS (SELECT 1 FROM ledger_lines l WHERE l.LineId IS NOT DISTINCT FROM t.LineId)
+"""
+
+LOAD_PROGRESS_SQL = """
+WITH c AS (
+  SELECT (SELECT count(*) FROM ledger_lines) AS n, (SELECT count(*) FROM ledger_target) AS t,
+         (SELECT count(*) FROM ledger_lines l
+          WHERE NOT EXISTS (SELECT 1 FROM ledger_target x WHERE x.LineId IS NOT DISTINCT FROM l.LineId)) AS m,
+         (SELECT count(*) FROM ledger_target x
+          WHERE NOT EXISTS (SELECT 1 FROM ledger_lines l WHERE x.LineId IS NOT DISTINCT FROM l.LineId)) AS e)
+SELECT 'LedgerLines' AS table_name, n AS expected_rows, t AS loaded_rows, m AS missing_rows, e AS extra_rows,
+       CASE WHEN n = 0 THEN NULL ELSE round(100.0 * (n - m) / n, 2) END AS pct_complete,
+       CASE WHEN n = 0 AND t = 0 THEN 'NOTHING_TO_LOAD' WHEN t = n THEN 'COMPLETE' WHEN t = 0 THEN 'FULL_LOAD'
+            WHEN t < n THEN 'RESUME' ELSE 'OVERLOADED' END AS action
+FROM c
+"""
+
+VALIDATE_COUNTS_SQL = """
+WITH c AS (SELECT (SELECT count(*) FROM ledger_lines) AS s, (SELECT count(*) FROM ledger_target) AS t)
+SELECT 'LedgerLines' AS table_name, s AS source_rows, t AS target_rows, s = t AS is_valid, abs(s - t) AS difference FROM c
+"""
+
+RESUME_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS rows, count(*) FILTER (WHERE {k} IS NULL) AS null_keys,
+       count(DISTINCT {k}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) AS duplicated_keys,
+       count(*) FILTER (WHERE {k} IS NULL) = 0
+         AND (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) = 0
+         AS usable
+FROM {t}"""
+    for t in ("ledger_lines", "ledger_target")
+    for k in LEDGER_KEY_CANDIDATES
+)
+
+DUPLICATE_LOADS_SQL = """
+WITH c AS (SELECT LineId, count(*) AS copies, count(DISTINCT migrated_at) AS runs FROM ledger_target
+           GROUP BY LineId HAVING count(*) >= 2),
+d AS (SELECT LineId, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ledger_target) GROUP BY LineId)
+SELECT c.LineId, c.copies, d.distinct_rows, c.runs FROM c JOIN d USING (LineId)
+"""
+
+CHANGED_ROWS_SQL = f"""
+WITH l AS (SELECT DISTINCT {_COLS} FROM ledger_lines), t AS (SELECT DISTINCT {_COLS} FROM ledger_target),
+j AS (SELECT l.LineId, {", ".join(f"(l.{c} IS DISTINCT FROM t.{c}) AS d_{c}" for c in LEDGER_COLUMNS)}
+      FROM l JOIN t ON l.LineId = t.LineId)
+SELECT LineId, count(*) AS target_versions,
+       list_filter([{", ".join(f"CASE WHEN bool_or(d_{c}) THEN '{c}' END" for c in LEDGER_COLUMNS)}], lambda x: x IS NOT NULL)
+         AS changed_columns
+FROM j GROUP BY LineId
+HAVING {" OR ".join(f"bool_or(d_{c})" for c in LEDGER_COLUMNS)}
+"""
+
+INCREMENTAL_EXTRACT_SQL = """
+SELECT * FROM ledger_lines
+WHERE coalesce(ModifiedDate, CreatedAt) > (SELECT max(coalesce(ModifiedDate, CreatedAt)) FROM ledger_target)
+   OR (SELECT max(coalesce(ModifiedDate, CreatedAt)) FROM ledger_target) IS NULL
+"""
+
+AUDIT_COLUMNS_SQL = "SELECT *, '2024-01-01T00:00:00' AS migrated_at, 'dbo' AS source_schema FROM ledger_lines"
+
+LOWERCASE_COLUMNS_SQL = f"SELECT {', '.join(f'{c} AS {c.lower()}' for c in LEDGER_COLUMNS)} FROM ledger_lines"
+
+CONFORM_TABLE_SQL = "SELECT * FROM ledger_lines"
