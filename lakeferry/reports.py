@@ -22,8 +22,8 @@ LEDGER_KEY = "LineId"
 LEDGER_KEY_CANDIDATES = ("LineId", "ExternalRef", "RowGuid")
 #: Columns whose distinct counts size a resume.
 LEDGER_DISTINCT_COLUMNS = ("LineId", "ExternalRef", "BranchCode", "AccountNo")
-#: The nullable, repeated reference column used to show null handling of missing rows.
-LEDGER_REFERENCE = "ExternalRef"
+#: A nullable, repeated column, the key that shows how missing rows treat null keys.
+LEDGER_EXTERNAL_REF = "ExternalRef"
 
 
 def _e(spark: SparkSession, folder: str) -> Estate:
@@ -267,12 +267,12 @@ def loaded_keys(spark, folder) -> DataFrame:
 
 def missing_rows(spark, folder) -> DataFrame:
     e = _e(spark, folder)
-    return resume.missing_rows(e.ledger_lines, e.ledger_target, LEDGER_REFERENCE)
+    return resume.missing_rows(e.ledger_lines, e.ledger_target, LEDGER_EXTERNAL_REF)
 
 
 def missing_rows_null_safe(spark, folder) -> DataFrame:
     e = _e(spark, folder)
-    return resume.missing_rows_null_safe(e.ledger_lines, e.ledger_target, LEDGER_REFERENCE)
+    return resume.missing_rows_null_safe(e.ledger_lines, e.ledger_target, LEDGER_EXTERNAL_REF)
 
 
 def missing_rows_bag(spark, folder) -> DataFrame:
