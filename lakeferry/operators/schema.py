@@ -146,8 +146,9 @@ def table_catalog_rows(columns: DataFrame, catalog: str, schema: str, table: str
         "is_nullable",
         target_type_col(F.col("data_type"), F.col("char_max_length"), F.col("numeric_precision"),
                         F.col("numeric_scale")).alias("target_type"),
-    ).dropDuplicates(["ordinal"])
-    return sorted(mapped.collect(), key=lambda r: r["ordinal"])
+    )
+    by_ordinal = {r["ordinal"]: r for r in mapped.collect()}
+    return [by_ordinal[k] for k in sorted(by_ordinal)]
 
 
 def _resolve(df: DataFrame, name: str) -> str | None:
@@ -174,9 +175,10 @@ def conform_table(df: DataFrame, catalog_rows: Sequence[Row]) -> DataFrame:
     return df.select(*out)
 
 
-def conform_violations(df: DataFrame, catalog_rows: Sequence[Row]) -> DataFrame:
-    """Per catalogued column, values that break the target's length limit, numeric
-    range or NOT NULL rule; one aggregate pass over the data."""
+def violation_aggregates(df: DataFrame, catalog_rows: Sequence[Row]):
+    """Aggregate expressions counting, per catalogued column, values that break the
+    target's length limit, numeric range or NOT NULL rule; and the column specs
+    ``(index, name, target type, column in df or None)`` they belong to."""
     aggs, specs = [], []
     for i, r in enumerate(catalog_rows):
         name, ttype = r["column_name"], r["target_type"]
@@ -185,20 +187,19 @@ def conform_violations(df: DataFrame, catalog_rows: Sequence[Row]) -> DataFrame:
         if actual is None:
             continue
         c = col_of(actual)
+        kind = df.schema[actual].dataType.typeName()
         limit = length_limit(ttype)
         if limit is None:
             length_bad = F.lit(False)
-        elif df.schema[actual].dataType.typeName() == "binary":
+        elif kind == "binary":
             length_bad = F.length(c) > limit
         else:
             length_bad = F.octet_length(c.cast("string")) > limit
         rng = integer_range(ttype)
         digits = decimal_integer_digits(ttype)
-        if rng is not None and df.schema[actual].dataType.typeName() in ("byte", "short", "integer", "long", "decimal"):
+        if rng is not None and kind in ("byte", "short", "integer", "long", "decimal"):
             range_bad = (c < F.lit(rng[0])) | (c > F.lit(rng[1]))
-        elif digits is not None and df.schema[actual].dataType.typeName() in (
-            "byte", "short", "integer", "long", "decimal", "float", "double"
-        ):
+        elif digits is not None and kind in ("byte", "short", "integer", "long", "decimal", "float", "double"):
             range_bad = F.abs(c.cast("double")) >= F.lit(10.0**digits)
         else:
             range_bad = F.lit(False)
@@ -208,6 +209,22 @@ def conform_violations(df: DataFrame, catalog_rows: Sequence[Row]) -> DataFrame:
             F.count_if(c.isNotNull() & range_bad).alias(f"r{i}"),
             F.count_if(null_bad).alias(f"n{i}"),
         ]
+    return aggs, specs
+
+
+def violations_by_column(metrics: dict, specs) -> dict[str, int]:
+    """Total violations per column from observed or collected aggregate values."""
+    return {
+        name: metrics[f"l{i}"] + metrics[f"r{i}"] + metrics[f"n{i}"]
+        for i, name, _, actual in specs
+        if actual is not None
+    }
+
+
+def conform_violations(df: DataFrame, catalog_rows: Sequence[Row]) -> DataFrame:
+    """Per catalogued column, values that break the target's length limit, numeric
+    range or NOT NULL rule; one aggregate pass over the data."""
+    aggs, specs = violation_aggregates(df, catalog_rows)
     spark = df.sparkSession
     schema = "column_name string, target_type string, length_violations bigint, range_violations bigint, null_violations bigint"
     if not aggs:
