@@ -25,32 +25,46 @@ def loaded_keys(target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return target.select(*[col_of(k) for k in _keys(keys)]).distinct()
 
 
-def _anti(left: DataFrame, right_keys: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    """``left`` rows with no matching key in ``right_keys``; keeps ``left``'s columns and
-    their order (the keys are renamed on the right, so names never clash)."""
-    right = right_keys.select(*[col_of(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+def _anti(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
+    """``left`` rows whose key matches no key of ``right``; keeps ``left``'s columns and
+    their order (the keys are renamed on the right, so names never clash). The right
+    side is reduced to its distinct keys, partially aggregated per task.
+
+    A single null-safe key is joined by plain equality, which reuses the distinct
+    keys' hash partitioning; null keys, which plain equality never matches, are kept
+    only when the right side holds no null key (a global count over the key column)."""
+    if null_safe and len(keys) == 1:
+        k = col_of(keys[0])
+        present = right.select(k.alias("_k0")).where(F.col("_k0").isNotNull()).distinct()
+        unmatched = left.join(present, k == F.col("_k0"), "left_anti")
+        right_has_null = right.agg(F.count_if(col_of(keys[0]).isNull()) > 0).scalar()
+        return unmatched.where(k.isNotNull() | ~right_has_null)
+    present = right.select(*[col_of(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    if not null_safe:
+        for i in range(len(keys)):
+            present = present.where(F.col(f"_k{i}").isNotNull())
+    present = present.distinct()
     cond = None
     for i, k in enumerate(keys):
         c = col_of(k).eqNullSafe(F.col(f"_k{i}")) if null_safe else (col_of(k) == F.col(f"_k{i}"))
         cond = c if cond is None else cond & c
-    return left.join(right, cond, "left_anti")
+    return left.join(present, cond, "left_anti")
 
 
 def missing_rows(lake: DataFrame, target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Lake rows whose key is absent from the target; rows with a null key are never
     returned and a null key in the target suppresses nothing."""
     ks = _keys(keys)
-    present, candidates = target.select(*[col_of(k) for k in ks]), lake
+    candidates = lake
     for k in ks:
-        present = present.where(col_of(k).isNotNull())
         candidates = candidates.where(col_of(k).isNotNull())
-    return _anti(candidates, present.distinct(), ks, null_safe=False)
+    return _anti(candidates, target, ks, null_safe=False)
 
 
 def missing_rows_null_safe(lake: DataFrame, target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Lake rows whose key matches no target key, where null equals null."""
     ks = _keys(keys)
-    return _anti(lake, loaded_keys(target, ks), ks, null_safe=True)
+    return _anti(lake, target, ks, null_safe=True)
 
 
 def missing_rows_bag(lake: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,7 +77,7 @@ def missing_rows_bag(lake: DataFrame, target: DataFrame, columns: Sequence[str])
 def orphan_rows(lake: DataFrame, target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Target rows (every copy) whose key occurs in no lake row."""
     ks = _keys(keys)
-    return _anti(target, loaded_keys(lake, ks), ks, null_safe=True)
+    return _anti(target, lake, ks, null_safe=True)
 
 
 def key_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -72,21 +86,47 @@ def key_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 def load_progress(lake: DataFrame, target: DataFrame, keys: str | Sequence[str], table_name: str) -> DataFrame:
     """Expected, loaded, missing and extra rows and the resume action, from one full
-    outer join of per-key counts (null keys match null keys)."""
+    outer join of per-key counts (null keys match null keys).
+
+    With a single key the join is on plain equality, so both per-key aggregates keep
+    their own shuffle's partitioning; the null key, which plain equality never
+    matches, forms at most one group per side and is settled in the final aggregate.
+    Composite keys join null-safely."""
     ks = _keys(keys)
     left = key_counts(lake, ks, "n_k").toDF(*[f"_l{i}" for i in range(len(ks))], "n_k")
     right = key_counts(target, ks, "t_k").toDF(*[f"_r{i}" for i in range(len(ks))], "t_k")
-    cond = None
-    for i in range(len(ks)):
-        c = F.col(f"_l{i}").eqNullSafe(F.col(f"_r{i}"))
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, "full_outer")
-    agg = joined.agg(
-        F.coalesce(F.sum("n_k"), F.lit(0)).cast("bigint").alias("expected_rows"),
-        F.coalesce(F.sum("t_k"), F.lit(0)).cast("bigint").alias("loaded_rows"),
-        F.coalesce(F.sum(F.when(F.col("t_k").isNull(), F.col("n_k"))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.when(F.col("n_k").isNull(), F.col("t_k"))), F.lit(0)).cast("bigint").alias("extra_rows"),
-    )
+    n_k, t_k = F.col("n_k"), F.col("t_k")
+    if len(ks) == 1:
+        joined = left.join(right, F.col("_l0") == F.col("_r0"), "full_outer")
+        lnull = n_k.isNotNull() & F.col("_l0").isNull()
+        rnull = t_k.isNotNull() & F.col("_r0").isNull()
+        sums = joined.agg(
+            F.sum(n_k).alias("n"),
+            F.sum(t_k).alias("t"),
+            F.sum(F.when(t_k.isNull() & ~lnull, n_k)).alias("miss"),
+            F.sum(F.when(n_k.isNull() & ~rnull, t_k)).alias("extra"),
+            F.sum(F.when(lnull, n_k)).alias("lake_null"),
+            F.sum(F.when(rnull, t_k)).alias("target_null"),
+        )
+        z = lambda c: F.coalesce(F.col(c), F.lit(0))
+        agg = sums.select(
+            z("n").cast("bigint").alias("expected_rows"),
+            z("t").cast("bigint").alias("loaded_rows"),
+            (z("miss") + F.when(z("target_null") == 0, z("lake_null")).otherwise(0)).cast("bigint").alias("missing_rows"),
+            (z("extra") + F.when(z("lake_null") == 0, z("target_null")).otherwise(0)).cast("bigint").alias("extra_rows"),
+        )
+    else:
+        cond = None
+        for i in range(len(ks)):
+            c = F.col(f"_l{i}").eqNullSafe(F.col(f"_r{i}"))
+            cond = c if cond is None else cond & c
+        joined = left.join(right, cond, "full_outer")
+        agg = joined.agg(
+            F.coalesce(F.sum(n_k), F.lit(0)).cast("bigint").alias("expected_rows"),
+            F.coalesce(F.sum(t_k), F.lit(0)).cast("bigint").alias("loaded_rows"),
+            F.coalesce(F.sum(F.when(t_k.isNull(), n_k)), F.lit(0)).cast("bigint").alias("missing_rows"),
+            F.coalesce(F.sum(F.when(n_k.isNull(), t_k)), F.lit(0)).cast("bigint").alias("extra_rows"),
+        )
     n, t = F.col("expected_rows"), F.col("loaded_rows")
     return agg.select(
         F.lit(table_name).alias("table_name"),

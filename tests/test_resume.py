@@ -110,3 +110,23 @@ def test_overloaded_target_is_refused_unless_truncating(spark):
     assert rep.refused and target.count("db", "t") == 4
     rep = resume_load(lake, target, "db", "t", "k", truncate=True)
     assert rep.passed and target.count("db", "t") == 2
+
+
+def test_null_safe_paths_agree_with_brute_force(spark):
+    import itertools
+
+    lake_keys = [1, 1, 2, None, None, 5]
+    for target_keys in ([], [1], [None], [1, None, 9, 9], [2, 5, 7]):
+        lake, target = keys(spark, lake_keys), keys(spark, target_keys)
+        t_set = set(target_keys)
+        expected = [k for k in lake_keys if k not in t_set]
+        assert ks(resume.missing_rows_null_safe(lake, target, "k")) == as_keys(expected)
+        r = resume.load_progress(lake, target, "k", "t").first()
+        extra = [k for k in target_keys if k not in set(lake_keys)]
+        assert (r["missing_rows"], r["extra_rows"]) == (len(expected), len(extra))
+    pairs = [(a, b) for a, b in itertools.product([1, None], [1, None])]
+    lake = spark.createDataFrame(pairs + pairs[:1], "a int, b int")
+    target = spark.createDataFrame([(1, None), (None, None)], "a int, b int")
+    r = resume.load_progress(lake, target, ["a", "b"], "t").first()
+    assert (r["expected_rows"], r["loaded_rows"], r["missing_rows"], r["extra_rows"]) == (5, 2, 3, 0)
+    assert resume.missing_rows_null_safe(lake, target, ["a", "b"]).count() == 3
