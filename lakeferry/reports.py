@@ -75,7 +75,10 @@ def select_tables(spark, folder, include=None, exclude=()) -> DataFrame:
     return catalog.select_tables(_e(spark, folder).src_objects, include, exclude)
 
 
-def resume_tables(spark, folder, database="CoreLedger", schema_name="dbo", resume_from=None, skip_until=None):
+def resume_tables(spark, folder, database="CoreLedger", schema_name="dbo", resume_from="LedgerLines", skip_until=None):
+    """The ledger schema's tables from a marker on (by default its ledger table)."""
+    if skip_until is not None:
+        resume_from = None
     return catalog.resume_tables(_e(spark, folder).src_objects, database, schema_name, resume_from, skip_until)
 
 
