@@ -2,12 +2,16 @@
 
 * Load duration: per job kind, seconds as a linear function of rows, fitted by ordinary
   least squares from five sums (one grouped aggregate; exact, any data size).
-* Failure risk: a logistic regression (Spark ML) on each table's size, width and
-  failure history, scoring which tables are likely to fail so retries can be ordered.
+* Failure risk: a logistic regression on each table's size, width and failure
+  history, fitted by Newton's method over aggregate passes, scoring which tables are
+  likely to fail so retries can be ordered.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,39 +119,78 @@ def table_features(load_runs: DataFrame, src_objects: DataFrame, src_columns: Da
 FEATURES = ("log_size", "width", "prior_attempts", "prior_failures")
 
 
-def _assembled(features: DataFrame) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    df = features.withColumn("log_size", F.log1p(F.col("size").cast("double")))
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(df)
-
-
-def fit_risk_model(features: DataFrame, reg: float = 0.01):
-    from pyspark.ml.classification import LogisticRegression
-
-    return LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100).fit(
-        _assembled(features)
-    )
-
-
-def score_risk(model, features: DataFrame) -> DataFrame:
-    """Failure probability per table, highest first; ``retry_order`` ranks the tables
-    whose latest attempt failed."""
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(_assembled(features)).select(
-        *TABLE,
-        "size",
-        "width",
-        "attempts",
-        "failures",
-        "label",
-        vector_to_array("probability")[1].alias("risk"),
-    )
-    return scored
+@dataclass
+class RiskModel:
+    """Logistic regression on standardised features: ``coef[0]`` is the intercept."""
+
+    coef: list
+    means: list
+    stds: list
+
+
+def _feature_cols(features: DataFrame) -> DataFrame:
+    return features.withColumn("log_size", F.log1p(F.col("size").cast("double")))
+
+
+def _standardised(model_means, model_stds):
+    return [
+        (F.col(f).cast("double") - F.lit(m)) / F.lit(sd) for f, m, sd in zip(FEATURES, model_means, model_stds)
+    ]
+
+
+def _linear(coef, xs):
+    z = F.lit(coef[0])
+    for b, x in zip(coef[1:], xs):
+        z = z + F.lit(b) * x
+    return z
+
+
+def fit_risk_model(features: DataFrame, reg: float = 0.01, iterations: int = 25) -> RiskModel:
+    """Fit by Newton's method (iteratively reweighted least squares): each iteration is
+    one aggregate pass computing the gradient and Hessian sums; the small system is
+    solved on the driver. Features are standardised first (one pass). The feature
+    rows (one per table) are cached for the iterations; a lost cache block is simply
+    recomputed from its lineage."""
+    df = _feature_cols(features).cache()
+    stats = df.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)],
+                   *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(FEATURES)]).first()
+    means = [float(stats[f"m{i}"] or 0.0) for i in range(len(FEATURES))]
+    stds = [float(stats[f"s{i}"] or 0.0) or 1.0 for i in range(len(FEATURES))]
+    xs = [F.lit(1.0)] + _standardised(means, stds)
+    d = len(xs)
+    beta = np.zeros(d)
+    y = F.col("label")
+    for _ in range(iterations):
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta.tolist(), xs[1:])))
+        w = p * (F.lit(1.0) - p)
+        sums = df.agg(
+            *[F.sum((y - p) * xs[i]).alias(f"g{i}") for i in range(d)],
+            *[F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)],
+        ).first()
+        g = np.array([sums[f"g{i}"] or 0.0 for i in range(d)]) - reg * np.r_[0.0, beta[1:]]
+        h = np.zeros((d, d))
+        for i in range(d):
+            for j in range(i, d):
+                h[i, j] = h[j, i] = sums[f"h{i}_{j}"] or 0.0
+        h += reg * np.diag(np.r_[0.0, np.ones(d - 1)]) + 1e-9 * np.eye(d)
+        step = np.linalg.solve(h, g)
+        beta = beta + step
+        if np.max(np.abs(step)) < 1e-8:
+            break
+    df.unpersist()
+    return RiskModel(beta.tolist(), means, stds)
+
+
+def score_risk(model: RiskModel, features: DataFrame) -> DataFrame:
+    """Failure probability per table."""
+    df = _feature_cols(features)
+    xs = _standardised(model.means, model.stds)
+    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(model.coef, xs)))
+    return df.select(*TABLE, "size", "width", "attempts", "failures", "label", risk.alias("risk"))
 
 
 def failure_risk(load_runs, src_objects, src_columns, src_partitions) -> DataFrame:
+    """Each table's failure probability from a model fitted on the whole history."""
     feats = table_features(load_runs, src_objects, src_columns, src_partitions)
     model = fit_risk_model(feats)
     return score_risk(model, feats).select(
