@@ -130,3 +130,20 @@ def test_null_safe_paths_agree_with_brute_force(spark):
     r = resume.load_progress(lake, target, ["a", "b"], "t").first()
     assert (r["expected_rows"], r["loaded_rows"], r["missing_rows"], r["extra_rows"]) == (5, 2, 3, 0)
     assert resume.missing_rows_null_safe(lake, target, ["a", "b"]).count() == 3
+
+
+def test_orders_resume_slice(spark, sf001):
+    """A load of orders died part-way (keys divisible by 3 missing); resume it and count
+    per order status."""
+    orders = spark.read.parquet(f"{sf001}/orders.parquet")
+    target = store(spark, "orders")
+    fields = [(f.name, f.dataType, f.name != "o_orderkey") for f in orders.schema.fields]
+    target.create("shop", "orders", fields)
+    target.append(orders.where("o_orderkey % 3 <> 0"), "shop", "orders")
+    before = {r[0]: r[1] for r in target.read("shop", "orders").groupBy("o_orderstatus").count().collect()}
+    rep = resume_load(orders, target, "shop", "orders", "o_orderkey")
+    after = {r[0]: r[1] for r in target.read("shop", "orders").groupBy("o_orderstatus").count().collect()}
+    source = {r[0]: r[1] for r in orders.groupBy("o_orderstatus").count().collect()}
+    assert rep.passed and rep.appended == orders.count() - sum(before.values())
+    assert after == source
+    assert resume.missing_rows_bag(orders, target.read("shop", "orders"), orders.columns).count() == 0
