@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators import catalog, lakefiles, profile, reconcile, resume, runs, schema
+from lakeferry.operators import catalog, lakefiles, models, profile, reconcile, resume, runs, schema
+from lakeferry.plans import verify
 from lakeferry.sources.estate import METADATA_TABLES, Estate
 
 #: The ledger used by the row-level checks: source table and its key.
@@ -294,10 +295,8 @@ def load_progress(spark, folder) -> DataFrame:
 
 
 def validate_counts(spark, folder) -> DataFrame:
-    from lakeferry.plans.verify import validate_counts as validate
-
     e = _e(spark, folder)
-    return validate(e.ledger_lines, e.ledger_target, LEDGER[2])
+    return verify.validate_counts(e.ledger_lines, e.ledger_target, LEDGER[2])
 
 
 def resume_key_check(spark, folder) -> DataFrame:
@@ -336,16 +335,12 @@ def incremental_extract(spark, folder) -> DataFrame:
 # --- models ------------------------------------------------------------------------
 
 def load_duration_model(spark, folder) -> DataFrame:
-    from lakeferry.operators.models import estimate_durations
-
-    return estimate_durations(_e(spark, folder).load_runs)
+    return models.estimate_durations(_e(spark, folder).load_runs)
 
 
 def failure_risk_model(spark, folder) -> DataFrame:
-    from lakeferry.operators.models import failure_risk
-
     e = _e(spark, folder)
-    return failure_risk(e.load_runs, e.src_objects, e.src_columns, e.src_partitions)
+    return models.failure_risk(e.load_runs, e.src_objects, e.src_columns, e.src_partitions)
 
 
 # Reference SQL (DuckDB, tables as views under their names), used by the tests.
