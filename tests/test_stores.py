@@ -137,3 +137,13 @@ def test_throttled_load_uses_exact_writer_count(spark):
     assert target.count("db", "T") == 100
     files = target.spark.sql(f"SELECT DISTINCT input_file_name() FROM {target.name('db', 'T')}").count()
     assert files <= 3
+
+
+def test_lake_write_twice_leaves_one_copy_and_replaces(spark):
+    lake = store(spark, "writetwice")
+    first = rows(spark, 50)
+    stage.lake_write(first, lake, "ns_glue", "t")
+    stage.lake_write(first, lake, "ns_glue", "t")
+    assert lake.read("ns_glue", "t").count() == 50
+    stage.lake_write(rows(spark, 7), lake, "ns_glue", "t")
+    assert lake.read("ns_glue", "t").count() == 7
