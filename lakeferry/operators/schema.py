@@ -199,7 +199,12 @@ def violation_aggregates(df: DataFrame, catalog_rows: Sequence[Row]):
         digits = decimal_integer_digits(ttype)
         if rng is not None and kind in ("byte", "short", "integer", "long", "decimal"):
             range_bad = (c < F.lit(rng[0])) | (c > F.lit(rng[1]))
-        elif digits is not None and kind in ("byte", "short", "integer", "long", "decimal", "float", "double"):
+        elif digits is not None and kind in ("byte", "short", "integer", "long", "decimal"):
+            # integer part only: |trunc(x)| >= 10^d exactly when x has more than d integer digits
+            range_bad = (
+                F.abs(c.cast("decimal(38,0)")) >= F.lit(10**digits).cast("decimal(38,0)") if digits < 38 else F.lit(False)
+            )
+        elif digits is not None and kind in ("float", "double"):
             range_bad = F.abs(c.cast("double")) >= F.lit(10.0**digits)
         else:
             range_bad = F.lit(False)

@@ -15,6 +15,11 @@ RUN_COLUMNS = (
 MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+#: A run report row also carries each column's count of values breaking the target's
+#: limits (length, range, NOT NULL), as measured while staging.
+RUN_REPORT_COLUMNS = RUN_COLUMNS + ", violations array<struct<column_name:string,count:bigint>>"
+
+
 def write_run_report(runs: DataFrame, path: str) -> DataFrame:
     """Write the distinct result rows as JSON to ``path``, replacing an earlier report
     there, and return the report read back with the input's schema."""
