@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -40,6 +41,21 @@ class NotNullViolation(ValueError):
     pass
 
 
+_PLAIN = re.compile(r"[a-z0-9_]")
+_ESCAPED = re.compile(r"_u([0-9a-f]{4,6})_")
+
+
+def physical_name(name: str) -> str:
+    """A name the session catalog accepts (lower-case letters, digits, ``_``): other
+    characters become ``_uXXXX_`` with their code point, so names with spaces, dots or
+    accents keep distinct, reversible catalog names."""
+    return "".join(ch if _PLAIN.fullmatch(ch) else f"_u{ord(ch):04x}_" for ch in name.lower())
+
+
+def logical_name(physical: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), physical)
+
+
 def enforce_not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
     """Fail the write on a null in a NOT NULL column, checked inline in the write's
     projection (no extra pass over the data)."""
@@ -92,10 +108,10 @@ class CatalogStore:
 
     # -- names -----------------------------------------------------------------
     def namespace(self, namespace: str) -> str:
-        return f"{self.prefix}{namespace}".lower()
+        return physical_name(f"{self.prefix}{namespace}")
 
     def name(self, namespace: str, table: str) -> str:
-        parts = ([self.catalog] if self.catalog else []) + [self.namespace(namespace), table]
+        parts = ([self.catalog] if self.catalog else []) + [self.namespace(namespace), physical_name(table)]
         return qualified(*parts)
 
     def create_namespace(self, namespace: str) -> None:
@@ -112,7 +128,8 @@ class CatalogStore:
         ns = qualified(*([self.catalog] if self.catalog else []), self.namespace(namespace))
         if not self.spark.catalog.databaseExists(self.namespace(namespace)):
             return self.spark.createDataFrame([], "table_name string")
-        return self.spark.sql(f"SHOW TABLES IN {ns}").select(F.col("tableName").alias("table_name"))
+        names = [logical_name(r["tableName"]) for r in self.spark.sql(f"SHOW TABLES IN {ns}").collect()]
+        return self.spark.createDataFrame([(n,) for n in names], "table_name string")
 
     # -- reading ----------------------------------------------------------------
     def read(self, namespace: str, table: str) -> DataFrame:

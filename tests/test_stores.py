@@ -147,3 +147,32 @@ def test_lake_write_twice_leaves_one_copy_and_replaces(spark):
     assert lake.read("ns_glue", "t").count() == 50
     stage.lake_write(rows(spark, 7), lake, "ns_glue", "t")
     assert lake.read("ns_glue", "t").count() == 7
+
+
+def test_migrate_with_balanced_splits_copies_every_row(spark, sf001):
+    from lakeferry.plans.migrate import migrate_table, plan_splits
+    from lakeferry.sources.stores import FolderSource
+
+    src = FolderSource(spark, {("Core", "dbo", "Ledger"): f"{sf001}/ledger_lines.parquet"})
+    rows, column, bounds = plan_splits(src, "Core", "dbo", "Ledger", "LineId", balanced=True)
+    assert rows == 4500 and column == "LineId" and len(bounds) == 1
+    cols = spark.read.parquet(f"{sf001}/src_columns.parquet").where("table_name = 'LedgerLines'").selectExpr(
+        "'Core' AS table_catalog", "table_schema", "'Ledger' AS table_name", "ordinal_position", "column_name",
+        "data_type", "char_max_length", "numeric_precision", "numeric_scale", "is_nullable")
+    lake, target = store(spark, "balanced_lake"), store(spark, "balanced_target")
+    res = migrate_table(src, lake, target, cols, "Core", "dbo", "Ledger", "R", balanced_splits=True)
+    assert res.status == "success", res.error
+    assert res.target_rows == 4500
+    copied = target.read("core_dbo", "Ledger").drop("migrated_at", "source_schema")
+    assert copied.exceptAll(spark.read.parquet(f"{sf001}/ledger_lines.parquet")).count() == 0
+
+
+def test_table_names_with_spaces_dots_and_accents(spark):
+    from lakeferry.sources.stores import logical_name, physical_name
+
+    lake = store(spark, "oddnames")
+    for name in ("poli cymap", "a.b", "ünï", "plain_name"):
+        stage.lake_write(rows(spark, 3), lake, "ns x_glue", name)
+        assert lake.read("ns x_glue", name).count() == 3
+        assert logical_name(physical_name(name)) == name
+    assert sorted(r[0] for r in lake.tables("ns x_glue").collect()) == sorted(["poli cymap", "a.b", "ünï", "plain_name"])
