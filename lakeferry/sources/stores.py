@@ -132,10 +132,20 @@ class CatalogStore:
         return self.spark.createDataFrame([(n,) for n in names], "table_name string")
 
     # -- reading ----------------------------------------------------------------
+    def partition_columns(self, namespace: str, table: str) -> list[str]:
+        rows = self.spark.sql(f"DESCRIBE TABLE {self.name(namespace, table)}").collect()
+        names = [r["col_name"] for r in rows]
+        if "# Partition Information" not in names:
+            return []
+        tail = names[names.index("# Partition Information") + 1:]
+        return [n for n in tail if n and not n.startswith("#")]
+
     def read(self, namespace: str, table: str) -> DataFrame:
-        """The table's rows, without the derived day column."""
+        """The table's rows, without the derived day column of a day-partitioned table."""
         df = self.read_layout(namespace, table)
-        return df.drop(DAY_COLUMN) if DAY_COLUMN in df.columns else df
+        if DAY_COLUMN in self.partition_columns(namespace, table):
+            return df.drop(DAY_COLUMN)
+        return df
 
     def read_layout(self, namespace: str, table: str) -> DataFrame:
         """The table as stored, derived day column included. The file listing is

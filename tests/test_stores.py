@@ -176,3 +176,13 @@ def test_table_names_with_spaces_dots_and_accents(spark):
         assert lake.read("ns x_glue", name).count() == 3
         assert logical_name(physical_name(name)) == name
     assert sorted(r[0] for r in lake.tables("ns x_glue").collect()) == sorted(["poli cymap", "a.b", "ünï", "plain_name"])
+
+
+def test_a_real_column_named_like_the_day_column_is_kept(spark):
+    lake = store(spark, "realday")
+    df = spark.createDataFrame([(1, "x")], "id int, staging_day string")
+    stage.lake_write(df, lake, "ns_glue", "t")
+    assert lake.read("ns_glue", "t").columns == ["id", "staging_day"]
+    lake.replace(rows(spark, 5), "ns_glue", "p", day_of="ValueDate")
+    assert lake.partition_columns("ns_glue", "p") == ["staging_day"]
+    assert "staging_day" not in lake.read("ns_glue", "p").columns
