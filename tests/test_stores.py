@@ -186,3 +186,43 @@ def test_a_real_column_named_like_the_day_column_is_kept(spark):
     lake.replace(rows(spark, 5), "ns_glue", "p", day_of="ValueDate")
     assert lake.partition_columns("ns_glue", "p") == ["staging_day"]
     assert "staging_day" not in lake.read("ns_glue", "p").columns
+
+
+def test_events_stage_into_thirty_days(spark, sf001):
+    lake = store(spark, "events")
+    events = spark.read.parquet(f"{sf001}/events.parquet")
+    res = stage.stage_table(events, lake, "app_glue", "events", "R", "dbo", "ts")
+    assert res.day_column == "ts" and res.written == events.count()
+    days = stage.partition_counts(lake, "app_glue", "events").collect()
+    assert len(days) == 30 and sum(r["rows"] for r in days) == events.count()
+
+
+def test_wide_table_round_trip(spark):
+    """9,066 rows by 66 columns of every mapped type, staged by day and loaded."""
+    kinds = ["BIGINT", "INT", "SMALLINT", "DECIMAL(18,2)", "DOUBLE", "FLOAT", "BOOLEAN", "VARCHAR(60)", "DATE",
+             "DATETIME", "VARBINARY(40)"]
+    i = F.col("id")
+    exprs, meta = [], []
+    for c in range(66):
+        kind = kinds[c % len(kinds)]
+        name = f"Col{c}"
+        value = {
+            "BIGINT": i * 7, "INT": (i % 100000).cast("int"), "SMALLINT": (i % 300).cast("smallint"),
+            "DECIMAL(18,2)": (i / 3).cast("decimal(18,2)"), "DOUBLE": i / 7.0, "FLOAT": (i / 9.0).cast("float"),
+            "BOOLEAN": i % 2 == 0, "VARCHAR(60)": F.concat(F.lit(" v"), i.cast("string"), F.lit("é ")),
+            "DATE": F.date_add(F.lit("2023-01-01").cast("date"), (i % 40).cast("int")),
+            "DATETIME": F.timestamp_seconds(F.lit(1672531200) + i * 61).cast("timestamp_ntz"),
+            "VARBINARY(40)": F.encode(i.cast("string"), "UTF-8"),
+        }[kind]
+        exprs.append(F.when(i % 97 == c, F.lit(None)).otherwise(value).alias(name))
+        meta.append({"ordinal": c + 1, "column_name": name, "target_type": kind, "is_nullable": "YES"})
+    wide = spark.range(9066).select(*exprs)
+    lake, target = store(spark, "wide_lake"), store(spark, "wide_target")
+    from lakeferry.plans.migrate import date_column_of
+
+    res = stage.stage_table(wide, lake, "w_glue", "Wide", "R", "dbo", date_column_of(meta), catalog_rows=meta)
+    assert res.day_column == "col8" and res.written == 9066
+    load.target_create(target, "w", "Wide", meta)
+    load.jdbc_load(lake.read("w_glue", "wide"), target, "w", "Wide", mode="overwrite")
+    back = target.read("w", "Wide").drop("migrated_at", "source_schema")
+    assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
