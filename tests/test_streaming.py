@@ -54,7 +54,7 @@ def test_run_monitor_matches_run_summary_with_repeats(spark, sf001):
     repeated = runs.unionByName(runs.where("attempt_id % 3 = 0"))
     root = scratch_path(spark, "t-stream-monitor")
     arrive(repeated, f"{root}/in", 3,
-           lambda: start_run_monitor(spark, f"{root}/in", runs.schema, f"{root}/log", f"{root}/summary", f"{root}/ckpt",
+           lambda: start_run_monitor(spark, f"{root}/in", runs.schema, f"{root}/summary", f"{root}/ckpt",
                                      files_per_batch=1), "attempt_id")
     got = current_summary(spark, f"{root}/summary")
     assert rows_of(got.collect()) == rows_of(run_summary(runs).collect())
