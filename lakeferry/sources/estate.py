@@ -25,16 +25,21 @@ DATA_TABLES = ("ledger_lines", "ledger_target")
 
 
 class Estate:
-    """Lazy access to the tables of one folder; every table is a fresh Parquet scan."""
+    """Lazy access to the tables of one folder; every table is a fresh Parquet scan.
+    ``frames`` supplies tables from elsewhere (for instance a live source's catalog read
+    over JDBC) under the same names."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, frames: dict | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.frames = dict(frames or {})
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return self.spark.read.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -333,6 +333,43 @@ class JdbcSource:
         return r[0], r[1], r[2]
 
 
+    #: Catalog queries of a SQL Server-style source; each returns its table in the shape
+    #: the catalog operators read (same column names as the metadata tables).
+    CATALOG_QUERIES = {
+        "src_objects": (
+            "SELECT CAST(o.object_id AS BIGINT) AS object_id, DB_NAME() AS database_name, s.schema_id,"
+            " s.name AS schema_name, o.name AS table_name,"
+            " CASE o.type WHEN 'U' THEN 'BASE TABLE' ELSE 'VIEW' END AS table_type, o.create_date, o.modify_date"
+            " FROM sys.objects o JOIN sys.schemas s ON s.schema_id = o.schema_id WHERE o.type IN ('U', 'V')"
+        ),
+        "src_columns": (
+            "SELECT TABLE_CATALOG AS table_catalog, TABLE_SCHEMA AS table_schema, TABLE_NAME AS table_name,"
+            " ORDINAL_POSITION AS ordinal_position, COLUMN_NAME AS column_name, DATA_TYPE AS data_type,"
+            " CHARACTER_MAXIMUM_LENGTH AS char_max_length, NUMERIC_PRECISION AS numeric_precision,"
+            " NUMERIC_SCALE AS numeric_scale, IS_NULLABLE AS is_nullable, COLUMN_DEFAULT AS column_default"
+            " FROM INFORMATION_SCHEMA.COLUMNS"
+        ),
+        "src_key_columns": (
+            "SELECT CONSTRAINT_NAME AS constraint_name, TABLE_CATALOG AS table_catalog, TABLE_SCHEMA AS table_schema,"
+            " TABLE_NAME AS table_name, COLUMN_NAME AS column_name, ORDINAL_POSITION AS ordinal_position"
+            " FROM INFORMATION_SCHEMA.KEY_COLUMN_USAGE"
+        ),
+        "src_partitions": (
+            "SELECT partition_id, CAST(object_id AS BIGINT) AS object_id, index_id, partition_number, rows"
+            " FROM sys.partitions"
+        ),
+    }
+
+    def catalog(self, name: str) -> DataFrame:
+        """One of the source's catalog tables, read with a single query."""
+        q = self.CATALOG_QUERIES[name]
+        return (
+            self.spark.read.format("jdbc")
+            .options(url=self.url, query=q, preferTimestampNTZ="true", **self.properties)
+            .load()
+        )
+
+
 class JdbcStore:
     """Target tables in a database reached over JDBC: batched inserts, truncating
     overwrite that keeps the table definition, and create-if-absent."""
@@ -346,6 +383,12 @@ class JdbcStore:
     def name(self, namespace: str, table: str) -> str:
         return qualified(namespace, table)
 
+    #: The target's table listing, in the shape of the ``target_tables`` metadata table.
+    TABLES_QUERY = (
+        "SELECT table_schema, table_name, table_type, engine, table_rows, create_time, update_time"
+        " FROM information_schema.tables"
+    )
+
     def read(self, namespace: str, table: str) -> DataFrame:
         return (
             self.spark.read.format("jdbc")
@@ -353,6 +396,14 @@ class JdbcStore:
             .load()
         )
 
+    def catalog_tables(self) -> DataFrame:
+        """Every table and view the target lists, with its statistics row count."""
+        return (
+            self.spark.read.format("jdbc")
+            .options(url=self.url, query=self.TABLES_QUERY, preferTimestampNTZ="true", **self.properties)
+            .load()
+        )
+
     def count(self, namespace: str, table: str) -> int:
         q = f"SELECT COUNT(*) AS n FROM {self.name(namespace, table)}"
         return self.spark.read.format("jdbc").options(url=self.url, query=q, **self.properties).load().first()[0]

@@ -26,3 +26,17 @@ def test_split_predicates_are_sql(spark):
         "`Line Id` >= 10 AND `Line Id` < 20",
         "`Line Id` >= 20",
     ]
+
+
+def test_catalog_queries_give_the_metadata_shapes(spark, sf001):
+    """Each catalog query names every column the metadata table of that name has."""
+    import re
+
+    for name, query in JdbcSource.CATALOG_QUERIES.items():
+        aliases = {a.lower() for a in re.findall(r"AS (\w+)", query)} | {
+            w.lower() for w in re.findall(r"\b(partition_id|index_id|partition_number|rows|schema_id|create_date|modify_date)\b", query)
+        }
+        cols = set(spark.read.parquet(f"{sf001}/{name}.parquet").columns)
+        assert cols <= aliases, (name, cols - aliases)
+    target_cols = set(spark.read.parquet(f"{sf001}/target_tables.parquet").columns)
+    assert target_cols <= set(re.findall(r"\w+", JdbcStore.TABLES_QUERY))
