@@ -45,6 +45,11 @@ _PLAIN = re.compile(r"[a-z0-9_]")
 _ESCAPED = re.compile(r"_u([0-9a-f]{4,6})_")
 
 
+def sql_string(value: str) -> str:
+    """The body of a single-quoted Spark SQL string literal holding ``value``."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def physical_name(name: str) -> str:
     """A name the session catalog accepts (lower-case letters, digits, ``_``): other
     characters become ``_uXXXX_`` with their code point, so names with spaces, dots or
@@ -126,7 +131,7 @@ class CatalogStore:
     def tables(self, namespace: str) -> DataFrame:
         """Table names of a namespace (empty when the namespace does not exist)."""
         ns = qualified(*([self.catalog] if self.catalog else []), self.namespace(namespace))
-        if not self.spark.catalog.databaseExists(self.namespace(namespace)):
+        if not self.spark.catalog.databaseExists(ns):
             return self.spark.createDataFrame([], "table_name string")
         names = [logical_name(r["tableName"]) for r in self.spark.sql(f"SHOW TABLES IN {ns}").collect()]
         return self.spark.createDataFrame([(n,) for n in names], "table_name string")
@@ -206,7 +211,7 @@ class CatalogStore:
         props = dict(properties or {})
         props[NOT_NULL_PROPERTY] = json.dumps([n for n, _, nullable in fields if not nullable])
         cols = ", ".join(f"{quote_ident(n)} {t.simpleString()}" for n, t, _ in fields)
-        tblprops = ", ".join(f"'{k}' = '{v.replace(chr(39), chr(39) * 2)}'" for k, v in props.items())
+        tblprops = ", ".join(f"'{k}' = '{sql_string(v)}'" for k, v in props.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({cols}) "
             f"USING {self.file_format} TBLPROPERTIES ({tblprops})"

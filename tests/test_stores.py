@@ -226,3 +226,13 @@ def test_wide_table_round_trip(spark):
     load.jdbc_load(lake.read("w_glue", "wide"), target, "w", "Wide", mode="overwrite")
     back = target.read("w", "Wide").drop("migrated_at", "source_schema")
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
+
+
+def test_not_null_names_with_quotes_survive_table_properties(spark):
+    from pyspark.sql import types as T
+
+    target = store(spark, "quotes")
+    fields = [("it's", T.LongType(), False), ("back\\slash", T.StringType(), False), ("free", T.StringType(), True)]
+    assert target.create("db", "q", fields)
+    assert target.not_null_columns("db", "q") == ["it's", "back\\slash"]
+    assert [r[0] for r in target.tables("db").collect()] == ["q"]
