@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.rules import writer_count
 from lakeferry.functions.types import AUDIT_COLUMN_TYPES, spark_type_of
-from lakeferry.operators.resume import loaded_keys
+from lakeferry.operators.resume import loaded_keys, orphan_rows
 from lakeferry.operators.schema import AUDIT_COLUMNS, NameCollision
 from lakeferry.session import checkpoint_dir
 from lakeferry.sources.stores import DAY_COLUMN
@@ -105,8 +105,7 @@ def merge_rows(lake_df: DataFrame, target, namespace: str, table: str, key: str)
     keeping the definition, and checked for one row per lake key."""
     lake = without_layout(lake_df)
     current = target.read(namespace, table)
-    kept = current.join(loaded_keys(lake, key).withColumnRenamed(key, "_lake_key"),
-                        current[key].eqNullSafe(F.col("_lake_key")), "left_anti")
+    kept = orphan_rows(lake, current, key)
     merged = materialise(kept.unionByName(lake.select(*current.columns)))
     target.overwrite(merged, namespace, table)
     after = target.read(namespace, table)
