@@ -16,15 +16,21 @@ earlier write of that batch; the current summary is the latest row per job.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The stateful function runs in Python workers; ship this module's code with it, so
+# workers need only PySpark and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BATCH = "batch_id"
 
 SUMMARY_SCHEMA = T.StructType([
