@@ -101,13 +101,20 @@ def append_verified(df: DataFrame, target, namespace: str, table: str, writers:
 
 def merge_rows(lake_df: DataFrame, target, namespace: str, table: str, key: str) -> LoadReport:
     """Upsert by key: every lake key ends with exactly its lake row; target rows whose
-    key the lake lacks stay, each copy. The merged table is materialised, written back
-    keeping the definition, and checked for one row per lake key."""
+    key the lake lacks stay, each copy. When the target already holds exactly the lake's
+    rows for the lake's keys (a rerun), nothing is rewritten; otherwise the merged table
+    is materialised and written back keeping the definition. Either way the result is
+    checked for one row per lake key."""
     lake = without_layout(lake_df)
     current = target.read(namespace, table)
-    kept = orphan_rows(lake, current, key)
-    merged = materialise(kept.unionByName(lake.select(*current.columns)))
-    target.overwrite(merged, namespace, table)
+    lake_rows = lake.select(*current.columns)
+    keyed = current.join(loaded_keys(lake, key).withColumnRenamed(key, "_lake_key"),
+                         current[key].eqNullSafe(F.col("_lake_key")), "left_semi")
+    in_sync = keyed.exceptAll(lake_rows).isEmpty() and lake_rows.exceptAll(keyed).isEmpty()
+    if not in_sync:
+        kept = orphan_rows(lake, current, key)
+        merged = materialise(kept.unionByName(lake_rows))
+        target.overwrite(merged, namespace, table)
     after = target.read(namespace, table)
     lake_keys = loaded_keys(lake, key).withColumnRenamed(key, "_lake_key")
     per_key = after.join(lake_keys, after[key].eqNullSafe(F.col("_lake_key")), "left_semi").groupBy(key).count()
