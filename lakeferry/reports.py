@@ -133,10 +133,12 @@ def reconcile_lake_target(spark, folder) -> DataFrame:
 
 
 def reconcile_summary(spark, folder) -> DataFrame:
+    """One-row summary of the source-to-target reconciliation."""
     return reconcile.reconcile_summary(reconcile_source_target(spark, folder))
 
 
 def rank_discrepancies(spark, folder) -> DataFrame:
+    """Source-to-target problems, worst first within each status, matches hidden."""
     return reconcile.rank_discrepancies(reconcile_source_target(spark, folder))
 
 
@@ -158,10 +160,12 @@ def incomplete_loads(spark, folder) -> DataFrame:
 
 
 def first_failures(spark, folder) -> DataFrame:
+    """The first ten failed loads by name and how many more remain."""
     return reconcile.first_failures(failed_loads(spark, folder))
 
 
 def retry_triage(spark, folder) -> DataFrame:
+    """Failed loads split into those to retry now and those deferred for size."""
     return reconcile.retry_triage(failed_loads(spark, folder))
 
 
@@ -206,11 +210,13 @@ def ledger_catalog_rows(e: Estate):
 
 
 def conform_table(spark, folder) -> DataFrame:
+    """Ledger rows cast to the Spark types of their mapped target types."""
     e = _e(spark, folder)
     return schema.conform_table(e.ledger_lines, ledger_catalog_rows(e))
 
 
 def conform_violations(spark, folder) -> DataFrame:
+    """Per ledger column, values breaking the target's length, range or NOT NULL rule."""
     e = _e(spark, folder)
     return schema.conform_violations(e.ledger_lines, ledger_catalog_rows(e))
 
@@ -226,6 +232,7 @@ def lowercase_columns(spark, folder) -> DataFrame:
 # --- profile ---------------------------------------------------------------------
 
 def table_row_counts(spark, folder) -> DataFrame:
+    """Exact row counts of the ledger, its target copy and every metadata table."""
     e = _e(spark, folder)
     names = ("ledger_lines", "ledger_target") + METADATA_TABLES
     return profile.table_row_counts({n: e.table(n) for n in names})
@@ -248,15 +255,18 @@ def ledger_split_column(e: Estate) -> str | None:
 
 
 def split_plan(spark, folder) -> DataFrame:
+    """The ledger's parallel-read plan: split column from the catalog, bounds and split count."""
     e = _e(spark, folder)
     return profile.split_plan(e.ledger_lines, ledger_split_column(e))
 
 
 def balanced_split_plan(spark, folder) -> DataFrame:
+    """Ledger range splits at approximate quantiles of LineId, with exact rows per split."""
     return profile.balanced_split_plan(_e(spark, folder).ledger_lines, LEDGER_KEY)
 
 
 def approx_distinct_keys(spark, folder) -> DataFrame:
+    """Distinct-value estimates of candidate key columns of the ledger and its target copy."""
     e = _e(spark, folder)
     return profile.approx_distinct(
         {"ledger_lines": e.ledger_lines, "ledger_target": e.ledger_target}, list(LEDGER_DISTINCT_COLUMNS)
@@ -266,40 +276,48 @@ def approx_distinct_keys(spark, folder) -> DataFrame:
 # --- row-level resume checks ---------------------------------------------------------
 
 def loaded_keys(spark, folder) -> DataFrame:
+    """Distinct LineId values already in the target copy, kept distributed."""
     return resume.loaded_keys(_e(spark, folder).ledger_target, LEDGER_KEY)
 
 
 def missing_rows(spark, folder) -> DataFrame:
+    """Ledger rows whose ExternalRef no target row holds; null references are never returned."""
     e = _e(spark, folder)
     return resume.missing_rows(e.ledger_lines, e.ledger_target, LEDGER_EXTERNAL_REF)
 
 
 def missing_rows_null_safe(spark, folder) -> DataFrame:
+    """Ledger rows whose ExternalRef no target row holds, a null reference matching a null one."""
     e = _e(spark, folder)
     return resume.missing_rows_null_safe(e.ledger_lines, e.ledger_target, LEDGER_EXTERNAL_REF)
 
 
 def missing_rows_bag(spark, folder) -> DataFrame:
+    """Ledger rows the target lacks as whole rows, copies counted (audit columns ignored)."""
     e = _e(spark, folder)
     return resume.missing_rows_bag(e.ledger_lines, e.ledger_target, source_columns_of(e))
 
 
 def orphan_target_rows(spark, folder) -> DataFrame:
+    """Target rows, every copy, whose LineId the ledger no longer has."""
     e = _e(spark, folder)
     return resume.orphan_rows(e.ledger_lines, e.ledger_target, LEDGER_KEY)
 
 
 def load_progress(spark, folder) -> DataFrame:
+    """How far the ledger load got: expected, loaded, missing and extra rows and the action."""
     e = _e(spark, folder)
     return resume.load_progress(e.ledger_lines, e.ledger_target, LEDGER_KEY, LEDGER[2])
 
 
 def validate_counts(spark, folder) -> DataFrame:
+    """Exact ledger and target counts, validity and absolute difference."""
     e = _e(spark, folder)
     return verify.validate_counts(e.ledger_lines, e.ledger_target, LEDGER[2])
 
 
 def resume_key_check(spark, folder) -> DataFrame:
+    """Whether LineId, ExternalRef or RowGuid can serve as the resume key, on both sides."""
     e = _e(spark, folder)
     return resume.resume_key_check(
         {"ledger_lines": e.ledger_lines, "ledger_target": e.ledger_target}, LEDGER_KEY_CANDIDATES
@@ -307,10 +325,12 @@ def resume_key_check(spark, folder) -> DataFrame:
 
 
 def duplicate_loads(spark, folder) -> DataFrame:
+    """LineIds loaded into the target more than once, with versions and load runs."""
     return resume.duplicate_loads(_e(spark, folder).ledger_target, LEDGER_KEY)
 
 
 def changed_rows(spark, folder) -> DataFrame:
+    """LineIds whose target copy differs from the ledger row, with the differing columns."""
     e = _e(spark, folder)
     return resume.changed_rows(e.ledger_lines, e.ledger_target, LEDGER_KEY, source_columns_of(e))
 
