@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeferry.functions.naming import quote_ident, quote_ident_col, target_schema_col
+from lakeferry.functions.naming import quote_ident, quote_ident_col
 from lakeferry.functions.types import (
     AUDIT_COLUMN_TYPES,
     KNOWN_SOURCE_TYPES,

@@ -1,8 +1,6 @@
 """Staging and loading through catalog stores: replace-whole, day partitions, audit
 and name rules, create-if-absent, truncation and NOT NULL checks."""
 
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
