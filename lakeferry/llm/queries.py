@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.llm import bpe
+from lakeferry.llm import bpe, language, quality
 from lakeferry.llm.shards import shard_by_text
 from lakeferry.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from lakeferry.session import scratch_path
@@ -30,3 +31,17 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into eight even shards, equal texts together."""
     return shard_by_text(table(spark, folder, "documents"))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the documents that read like those labelled as good."""
+    docs = table(spark, folder, "documents")
+    ratio = quality.fit(docs, table(spark, folder, "labels").where("quality = 1"))
+    return quality.resample(docs, ratio).select("doc_id", "log_weight", "priority", "kept")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language by a network trained on four fifths of them."""
+    docs = table(spark, folder, "documents")
+    labelled = language.identify(docs.select("doc_id", "text"), language.train_network(docs))
+    return labelled.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
