@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import bpe, language, quality
+from lakeferry.llm import bpe, decontaminate, language, licenses, quality, urls
 from lakeferry.llm.shards import shard_by_text
 from lakeferry.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from lakeferry.session import scratch_path
@@ -45,3 +45,19 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     labelled = language.identify(docs.select("doc_id", "text"), language.train_network(docs))
     return labelled.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.judge(table(spark, folder, "pages"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licences that every document names."""
+    return licenses.scan_documents(table(spark, folder, "documents")).drop("spans")
+
+
+def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents that hold a benchmark passage."""
+    marked = decontaminate.mark(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return marked.drop("text")
