@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import bpe, decontaminate, language, licenses, quality, urls
+from lakeferry.llm import bpe, decontaminate, fingerprints, language, licenses, quality, urls
 from lakeferry.llm.shards import shard_by_text
 from lakeferry.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from lakeferry.session import scratch_path
@@ -61,3 +61,8 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Find the documents that hold a benchmark passage."""
     marked = decontaminate.mark(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
     return marked.drop("text")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document, and compare it with an edited copy and the next one."""
+    return fingerprints.compare_edits(table(spark, folder, "documents"))
