@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import bpe, decontaminate, fingerprints, language, licenses, quality, urls
+from lakeferry.llm import bpe, decontaminate, fingerprints, language, licenses, near_duplicates, quality, urls
 from lakeferry.llm.shards import shard_by_text
 from lakeferry.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from lakeferry.session import scratch_path
@@ -66,3 +66,8 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document, and compare it with an edited copy and the next one."""
     return fingerprints.compare_edits(table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by likeness; one of each group is kept."""
+    return near_duplicates.group_documents(table(spark, folder, "documents"))
