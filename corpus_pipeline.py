@@ -47,7 +47,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode every text; ``intact`` tells whether the decoded ids give the same text."""
     ranks = bpe.read_ranks(bpe.default_ranks())
     rows = docs.select("doc_id", "lang", "source", "text", F.sha2("text", 256).alias("text_sha256"))
-    tokens = bpe.decode(bpe.encode(rows, ranks, keep=("doc_id", "lang", "source", "text_sha256")), ranks)
+    tokens = bpe.encode(rows, ranks, keep=("doc_id", "lang", "source", "text_sha256"), decoded="decoded")
     intact = F.sha2("decoded", 256) == F.col("text_sha256")
     return tokens.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", intact.alias("intact"))
 

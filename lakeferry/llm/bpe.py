@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pyspark import TaskContext
@@ -88,13 +89,14 @@ def _blocks(frames: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[int,
         yield block, seq, run, pieces, numbers, new, before
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequence[str] = ("doc_id",), ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequence[str] = ("doc_id",), ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """The token ids of every text, as the tiktoken library gives without special tokens.
 
     Returns the ``keep`` columns, as they are, and ``ids`` (array of int), one row per
     input row. A null or empty text has no ids. Repeated rows, null keys and other columns
     with any name are harmless: rows are matched by place, never by value. ``docs`` is read
     twice, so it must be a stored table or another frame that always gives the same rows.
+    With ``decoded``, the ids are decoded by the same tasks, as ``decode`` does.
     """
     ship_code(docs.sparkSession)
     keep = list(keep)
@@ -165,14 +167,15 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: Sequence[str
                 ends = tokens.offsets.to_numpy()[values]
                 rows = frame.column("rows")[i].values
                 out = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.values)
-                yield pa.RecordBatch.from_arrays([*rows.flatten(), out], [*keep, ids])
+                encoded = pa.RecordBatch.from_arrays([*rows.flatten(), out], [*keep, ids])
+                yield encoded if decoded is None else _join_bytes(encoded, ranks, ids, decoded)
 
     pieces_type = "block long, seq int, numbers binary, values binary"
     encoded = docs.mapInArrow(words, "word string, block long, number int").repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, pieces_type)
     row_type = T.ArrayType(row)
     placed = docs.mapInArrow(places, T.StructType([*encoded.schema, T.StructField("rows", row_type)]))
     blocks = placed.unionByName(encoded.withColumn("rows", F.lit(None).cast(row_type)))
-    result = T.StructType([*row, T.StructField(ids, T.ArrayType(T.IntegerType(), False))])
+    result = T.StructType([*row, T.StructField(ids, T.ArrayType(T.IntegerType(), False)), *[T.StructField(decoded, T.BinaryType())] * (decoded is not None)])
     return blocks.repartition("block").sortWithinPartitions("block", "seq").mapInArrow(reassemble, result)
 
 
@@ -188,6 +191,21 @@ def _in_order(words: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.List
     return lists.take(pa.array(np.argsort(numbers)))
 
 
+def _join_bytes(frame: pa.RecordBatch, ranks: bytes, ids: str, decoded: str) -> pa.RecordBatch:
+    """Look all ids up in the table of token bytes and cut the result by row."""
+    lists = frame.column(ids)
+    tokens = _token_bytes(ranks).take(lists.flatten())
+    if tokens.null_count:
+        raise ValueError("an id has no token")
+    ends = np.append(0, np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))).astype(np.int64)
+    offsets = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset :][ends]
+    joined = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
+    if lists.null_count:
+        joined = pc.if_else(lists.is_valid(), joined, None)
+    others = [(n, c) for n, c in zip(frame.schema.names, frame.columns, strict=True) if n != decoded]
+    return pa.RecordBatch.from_arrays([*[c for _, c in others], joined], [*[n for n, _ in others], decoded])
+
+
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that each row's ids stand for, as binary column ``decoded``.
 
@@ -195,29 +213,14 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "d
     ids give null; an id outside the vocabulary raises an error, as its bytes are unknown.
     """
     ship_code(encoded.sparkSession)
-
-    def join_bytes(frames):
-        table = _token_bytes(ranks)
-        for frame in frames:
-            lists = frame.column(ids)
-            tokens = table.take(lists.flatten())
-            if tokens.null_count:
-                raise ValueError("an id has no token")
-            ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))).astype(np.int64)
-            offsets = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset :][ends]
-            joined = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int32)), tokens.buffers()[2]])
-            if lists.null_count:
-                joined = pa.compute.if_else(lists.is_valid(), joined, None)
-            yield pa.RecordBatch.from_arrays([*[c for c, n in zip(frame.columns, frame.schema.names, strict=True) if n != decoded], joined], [*[n for n in frame.schema.names if n != decoded], decoded])
-
     schema = T.StructType([*[f for f in encoded.schema if f.name != decoded], T.StructField(decoded, T.BinaryType())])
-    return encoded.mapInArrow(join_bytes, schema)
+    return encoded.mapInArrow(lambda frames: (_join_bytes(frame, ranks, ids, decoded) for frame in frames), schema)
 
 
 def round_trip(docs: DataFrame, ranks: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Encode and decode every text; returns the ``keep`` columns, the number of tokens and
     digests of the ids (decimal, joined by spaces) and of the decoded bytes."""
-    both = decode(encode(docs, ranks, keep=keep), ranks)
+    both = encode(docs, ranks, keep=keep, decoded="decoded")
     return both.select(
         *keep,
         F.size("ids").cast("long").alias("n_tokens"),

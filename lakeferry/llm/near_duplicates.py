@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common import ship_code, stored
-from lakeferry.llm.pretokens import _powers, batches
+from lakeferry.llm.pretokens import batches, powers
 
 SHINGLE = 5
 SKETCH = 64
@@ -64,8 +64,8 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     if not len(starts):
         return [np.zeros(0, np.uint64)] * len(texts)
     ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-    up, down = _powers(1 << int(len(data)).bit_length())
-    words = _mix(np.add.reduceat(values * up[: len(data)], starts) * down[starts] + (ends - starts).astype(np.uint64))
+    up, down = powers(len(data))
+    words = _mix(np.add.reduceat(values * up, starts) * down[starts] + (ends - starts).astype(np.uint64))
     sums = np.zeros(len(words), np.uint64)
     for k in range(SHINGLE):
         sums[: len(words) - k] = sums[: len(words) - k] * np.uint64(0xD1342543DE82EF95) + words[k:]

@@ -34,19 +34,35 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-@functools.cache
-def _hash_tables() -> tuple[np.ndarray, int]:
-    """A random 64-bit value per code point, and the odd base of the rolling hash."""
-    rng = np.random.default_rng(20240229)
-    return rng.integers(1, 2**63, 0x110000, np.uint64) * np.uint64(2) + np.uint64(1), 0x9E3779B97F4A7C15
+#: The odd base of the rolling hash.
+BASE = 0x9E3779B97F4A7C15
 
 
 @functools.cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    base = _hash_tables()[1]
-    up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+def _point_values() -> np.ndarray:
+    """A random 64-bit value per code point."""
+    return np.random.default_rng(20240229).integers(1, 2**63, 0x110000, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+class _Powers:
+    """Powers of the hash's base and of its inverse; one table that grows as needed."""
+
+    up = down = np.ones(1, np.uint64)
+
+    @classmethod
+    def to(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(cls.up) < size:
+            length = 1 << (size - 1).bit_length()
+            for name, factor in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
+                steps = np.full(length, factor, np.uint64)
+                steps[0] = 1
+                setattr(cls, name, np.cumprod(steps, dtype=np.uint64))
+        return cls.up[:size], cls.down[:size]
+
+
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash's base to the power of 0, 1, ... and the inverses of these."""
+    return _Powers.to(size)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -87,9 +103,8 @@ def piece_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each piece's characters."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    size = 1 << max(16, int(len(points)).bit_length())
-    up, down = _powers(size)
-    sums = np.add.reduceat(_hash_tables()[0][points] * up[: len(points)], starts)
+    up, down = powers(len(points))
+    sums = np.add.reduceat(_point_values()[points] * up, starts)
     lengths = np.diff(starts, append=len(points)).astype(np.uint64)
     mixed = sums * down[starts] + lengths * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(29))
@@ -138,7 +153,7 @@ class Numbering:
         return numbers.astype(np.uint32)[pieces.which], pieces.words(pieces.example[numbers >= before])
 
 
-def batches(frames, column: str, limit: int = 2_000_000):
+def batches(frames, column: str, limit: int = 1_000_000):
     """Cut Arrow batches into runs of rows with about ``limit`` characters at most each;
     a longer text gets a run of its own."""
     for frame in frames:
