@@ -65,14 +65,14 @@ def estimate_durations(load_runs: DataFrame) -> DataFrame:
     ).where(F.col("latest_status") != "success")
     model = fit_duration_model(load_runs)
     est = pending.join(model, "job_kind", "left")
+    seconds = F.col("intercept_seconds") + F.col("seconds_per_row") * F.col("rows_x")
     return est.select(
         "job_kind",
         *TABLE,
         "latest_status",
         F.col("rows_x").cast("bigint").alias("rows"),
-        F.greatest(F.lit(0.0), F.col("intercept_seconds") + F.col("seconds_per_row") * F.col("rows_x")).alias(
-            "estimated_seconds"
-        ),
+        # A load of unknown size has no estimate; greatest() would skip the null.
+        F.when(seconds.isNotNull(), F.greatest(F.lit(0.0), seconds)).alias("estimated_seconds"),
         F.col("samples").alias("model_samples"),
     )
 
@@ -190,9 +190,12 @@ def score_risk(model: RiskModel, features: DataFrame) -> DataFrame:
 
 
 def failure_risk(load_runs, src_objects, src_columns, src_partitions) -> DataFrame:
-    """Each table's failure probability from a model fitted on the whole history."""
+    """The probability that each table's next load fails. The model learns the latest
+    attempt's outcome from the attempts before it; the next attempt is then predicted from
+    all attempts, the latest included."""
     feats = table_features(load_runs, src_objects, src_columns, src_partitions)
     model = fit_risk_model(feats)
-    return score_risk(model, feats).select(
+    upcoming = feats.withColumn("prior_attempts", F.col("attempts")).withColumn("prior_failures", F.col("failures"))
+    return score_risk(model, upcoming).select(
         *TABLE, "size", "width", "attempts", "failures", (F.col("label") == 1.0).alias("latest_failed"), "risk"
     )

@@ -8,6 +8,7 @@ anti join, and whole-row comparisons are grouped aggregates. Nothing is collecte
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,28 +28,25 @@ def loaded_keys(target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
 
 def _anti(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
     """``left`` rows whose key matches no key of ``right``; keeps ``left``'s columns and
-    their order (the keys are renamed on the right, so names never clash). The right
-    side is reduced to its distinct keys, partially aggregated per task.
-
-    A single null-safe key is joined by plain equality, which reuses the distinct
-    keys' hash partitioning; null keys, which plain equality never matches, are kept
-    only when the right side holds no null key (a global count over the key column)."""
-    if null_safe and len(keys) == 1:
-        k = col_of(keys[0])
-        present = right.select(k.alias("_k0")).where(F.col("_k0").isNotNull()).distinct()
-        unmatched = left.join(present, k == F.col("_k0"), "left_anti")
-        right_has_null = right.agg(F.count_if(col_of(keys[0]).isNull()) > 0).scalar()
-        return unmatched.where(k.isNotNull() | ~right_has_null)
+    their order (the keys are renamed on the right, so names never clash).
+
+    The right side is joined as it is: reducing it to distinct keys first would fix the
+    join's partitioning, and adaptive execution could no longer split a hot key. Rows with
+    a null in a single key stay out of the join, where they would all meet in one task: a
+    global count on the right settles them."""
     present = right.select(*[col_of(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    if null_safe and len(keys) > 1:
+        same = [col_of(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+        return left.join(present, reduce(Column.__and__, same), "left_anti")
+    for i in range(len(keys)):
+        present = present.where(F.col(f"_k{i}").isNotNull())
+    same = [col_of(k) == F.col(f"_k{i}") for i, k in enumerate(keys)]
     if not null_safe:
-        for i in range(len(keys)):
-            present = present.where(F.col(f"_k{i}").isNotNull())
-    present = present.distinct()
-    cond = None
-    for i, k in enumerate(keys):
-        c = col_of(k).eqNullSafe(F.col(f"_k{i}")) if null_safe else (col_of(k) == F.col(f"_k{i}"))
-        cond = c if cond is None else cond & c
-    return left.join(present, cond, "left_anti")
+        return left.join(present, reduce(Column.__and__, same), "left_anti")
+    key = col_of(keys[0])
+    unmatched = left.where(key.isNotNull()).join(present, same[0], "left_anti")
+    right_has_null = right.agg(F.count_if(key.isNull()) > 0).scalar()
+    return unmatched.unionAll(left.where(key.isNull() & ~right_has_null))
 
 
 def missing_rows(lake: DataFrame, target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -157,7 +155,10 @@ def resume_key_check(tables: dict[str, DataFrame], candidates: Sequence[str]) ->
             F.count_if(F.col("v").isNotNull()).alias("distinct_keys"),
             F.count_if(F.col("v").isNotNull() & (F.col("n") > 1)).alias("duplicated_keys"),
         )
-        parts.append(summary.select(F.lit(name).alias("table_name"), "*"))
+        # An empty table has every candidate too, with no rows.
+        named = df.sparkSession.createDataFrame([(k,) for k in dict.fromkeys(candidates)], "key_column string")
+        counted = named.join(summary, "key_column", "left").fillna(0)
+        parts.append(counted.select(F.lit(name).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -4,6 +4,7 @@ conforming table data to the mapped types."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -200,10 +201,9 @@ def violation_aggregates(df: DataFrame, catalog_rows: Sequence[Row]):
         if rng is not None and kind in ("byte", "short", "integer", "long", "decimal"):
             range_bad = (c < F.lit(rng[0])) | (c > F.lit(rng[1]))
         elif digits is not None and kind in ("byte", "short", "integer", "long", "decimal"):
-            # integer part only: |trunc(x)| >= 10^d exactly when x has more than d integer digits
-            range_bad = (
-                F.abs(c.cast("decimal(38,0)")) >= F.lit(10**digits).cast("decimal(38,0)") if digits < 38 else F.lit(False)
-            )
+            # |x| >= 10^d exactly when x has more than d integer digits; x isn't cast, which
+            # would round 9999.99 up
+            range_bad = F.abs(c) >= F.lit(Decimal(10**digits)) if digits < 38 else F.lit(False)
         elif digits is not None and kind in ("float", "double"):
             range_bad = F.abs(c.cast("double")) >= F.lit(10.0**digits)
         else:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.rules import writer_count
 from lakeferry.functions.types import AUDIT_COLUMN_TYPES, spark_type_of
-from lakeferry.operators.resume import loaded_keys, orphan_rows
+from lakeferry.operators.profile import col_of
+from lakeferry.operators.resume import orphan_rows
 from lakeferry.operators.schema import AUDIT_COLUMNS, NameCollision
 from lakeferry.session import checkpoint_dir
 from lakeferry.sources.stores import DAY_COLUMN
@@ -104,20 +105,23 @@ def merge_rows(lake_df: DataFrame, target, namespace: str, table: str, key: str)
     key the lake lacks stay, each copy. When the target already holds exactly the lake's
     rows for the lake's keys (a rerun), nothing is rewritten; otherwise the merged table
     is materialised and written back keeping the definition. Either way the result is
-    checked for one row per lake key."""
+    checked for one row per lake key. A key that repeats in the lake is an error, raised
+    before anything is written."""
     lake = without_layout(lake_df)
+    repeated = lake.groupBy(col_of(key).alias("_key")).count().where("count > 1").first()
+    if repeated is not None:
+        raise ValueError(f"key {repeated['_key']!r} stands in {repeated['count']} lake rows; the target is unchanged")
     current = target.read(namespace, table)
-    lake_rows = lake.select(*current.columns)
-    keyed = current.join(loaded_keys(lake, key).withColumnRenamed(key, "_lake_key"),
-                         current[key].eqNullSafe(F.col("_lake_key")), "left_semi")
+    lake_rows = lake.select(*[col_of(c) for c in current.columns])
+    lake_keys = lake.select(col_of(key).alias("_lake_key")).distinct()
+    keyed = current.join(lake_keys, col_of(key).eqNullSafe(F.col("_lake_key")), "left_semi")
     in_sync = keyed.exceptAll(lake_rows).isEmpty() and lake_rows.exceptAll(keyed).isEmpty()
     if not in_sync:
         kept = orphan_rows(lake, current, key)
         merged = materialise(kept.unionByName(lake_rows))
         target.overwrite(merged, namespace, table)
     after = target.read(namespace, table)
-    lake_keys = loaded_keys(lake, key).withColumnRenamed(key, "_lake_key")
-    per_key = after.join(lake_keys, after[key].eqNullSafe(F.col("_lake_key")), "left_semi").groupBy(key).count()
+    per_key = after.join(lake_keys, col_of(key).eqNullSafe(F.col("_lake_key")), "left_semi").groupBy(col_of(key)).count()
     check = per_key.agg(F.count_if(F.col("count") != 1).alias("bad"), F.count(F.lit(1)).alias("keys")).first()
     n_keys = lake_keys.count()
     return LoadReport(table, None, n_keys, target.count(namespace, table), check["bad"] == 0 and check["keys"] == n_keys, "MERGE")

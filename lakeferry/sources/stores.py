@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -246,11 +245,12 @@ class CatalogStore:
         empty.write.insertInto(name, overwrite=True)
 
 
-def range_predicates(column: str, bounds: Sequence[int]) -> list[str]:
+def range_predicates(column: str, bounds: Sequence[int], quote: Callable[[str], str] = quote_ident) -> list[str]:
     """SQL predicates of the splits cut at ascending inner ``bounds``: the first split
     is open below and takes null keys, the last is open above, so every row falls in
-    exactly one split whatever the bounds."""
-    c = quote_ident(column)
+    exactly one split whatever the bounds. ``quote`` writes a name as the source's SQL
+    wants it."""
+    c = quote(column)
     cuts = sorted(set(int(b) for b in bounds))
     if not cuts:
         return ["1 = 1"]
@@ -279,14 +279,16 @@ class FolderSource:
     def has(self, database: str, schema: str, table: str) -> bool:
         return (database, schema, table) in self.paths
 
+    def quote(self, name: str) -> str:
+        return quote_ident(name)
+
     def read(self, database: str, schema: str, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         key = (database, schema, table)
         if key not in self.paths:
             raise TableNotFound(".".join(key))
         df = self.spark.read.parquet(self.paths[key])
-        if not predicates:
-            return df
-        return reduce(DataFrame.unionAll, [df.where(p) for p in predicates])
+        # Spark splits files by itself: one scan takes every row of all ranges.
+        return df.where(" OR ".join(f"({p})" for p in predicates)) if predicates else df
 
     def profile(self, database: str, schema: str, table: str, column: str | None) -> tuple[int, object, object]:
         """Row count and the split column's bounds, in one aggregate."""
@@ -306,8 +308,11 @@ class JdbcSource:
         self.properties = dict(properties)
         self.fetch_size = fetch_size
 
+    def quote(self, name: str) -> str:
+        return f"[{name.replace(']', ']]')}]"
+
     def table_ref(self, database: str, schema: str, table: str) -> str:
-        return f"[{database}].[{schema}].[{table.replace(']', ']]')}]"
+        return ".".join(map(self.quote, (database, schema, table)))
 
     def options(self, database: str, schema: str, table: str) -> dict[str, str]:
         return {
@@ -452,5 +457,5 @@ def split_read(source, database: str, schema: str, table: str, column: str | Non
     there is no split column)."""
     if column is None:
         return source.read(database, schema, table)
-    return source.read(database, schema, table, predicates=range_predicates(column, bounds))
+    return source.read(database, schema, table, predicates=range_predicates(column, bounds, source.quote))
 

@@ -20,11 +20,11 @@ def test_store_names_are_back_quoted(spark):
 
 
 def test_split_predicates_are_sql(spark):
-    preds = range_predicates("Line Id", [10, 20])
+    preds = range_predicates("Line Id", [10, 20], JdbcSource(None, "", {}).quote)
     assert preds == [
-        "`Line Id` < 10 OR `Line Id` IS NULL",
-        "`Line Id` >= 10 AND `Line Id` < 20",
-        "`Line Id` >= 20",
+        "[Line Id] < 10 OR [Line Id] IS NULL",
+        "[Line Id] >= 10 AND [Line Id] < 20",
+        "[Line Id] >= 20",
     ]
 
 
