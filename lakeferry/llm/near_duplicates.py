@@ -8,8 +8,9 @@
 3. The sketch of two classes' union estimates their likeness and drops most pairs.
 4. The rest are confirmed on the full shingle sets, read from the texts.
 
-Large groups aren't compared pair by pair: first each class is compared with the one that
-leads its lists, and then only classes of a list that are still in different groups are.
+Large groups aren't compared pair by pair: classes are compared with a few that lead their
+lists, in rounds, until few pairs of a list are still in different groups or a round links
+nothing more. Only those last pairs are compared one by one, so no link is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ SHARED = 0.44
 #: Pairs with a lower estimate are dropped: 4.6 standard deviations below 0.75.
 ESTIMATE = 0.5
 
+#: Leaders per list in all rounds but the first, which has one.
+LEADERS = 8
+#: Rounds end when the lists hold at most this many unsettled pairs per entry.
+PAIRS = 4
+
 
 def _mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others."""
@@ -163,8 +169,27 @@ def components(links: DataFrame) -> DataFrame:
     return groups
 
 
-def ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def unsettled(lists: DataFrame, groups: DataFrame | None) -> tuple[DataFrame, int]:
+    """Lists whose classes are in more than one group, with ``group``, and how many pairs of
+    classes from different groups they hold."""
+    grouped = lists.withColumn("group", F.col("same")) if groups is None else lists.join(groups, "same", "left").withColumn("group", F.coalesce("group", "same"))
+    grouped = stored(grouped, "near-grouped")
+    sizes = grouped.groupBy("value", "group").agg(F.count("*").alias("held"))
+    mixed = sizes.groupBy("value").agg(F.sum("held").alias("all"), F.sum(F.col("held") * F.col("held")).alias("within")).where("all * all > within")
+    mixed = stored(mixed, "near-mixed")
+    pairs = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0]
+    return grouped.join(mixed.select("value"), "value"), int(pairs or 0)
+
+
+def led_pairs(left: DataFrame, seeds: range, fits: Column) -> DataFrame:
+    """Each class with the leaders of its lists that are in other groups. Every seed names
+    one leader per list, so the pairs grow with the lists and not with their squares."""
+    first = lambda seed: F.min(F.struct(F.xxhash64("same", F.lit(seed)).alias("turn"), "same", "n", "group"))
+    leaders = left.groupBy("value").agg(*[first(seed).alias(f"lead{seed}") for seed in seeds])
+    leaders = leaders.select("value", F.explode(F.array_distinct(F.array(*[F.col(f"lead{seed}").dropFields("turn") for seed in seeds]))).alias("lead"))
+    leaders = leaders.select("value", F.col("lead.same").alias("other"), F.col("lead.n").alias("other_n"), F.col("lead.group").alias("other_group"))
+    near = left.join(leaders, "value").where((F.col("group") != F.col("other_group")) & fits)
+    return near.select(F.col("same").alias("a"), F.col("other").alias("b")).distinct()
 
 
 def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,24 +207,25 @@ def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lists = stored(inverted_lists(classes), "near-lists")
     fits = (F.col("n") * 100 >= F.col("other_n") * PERCENT) & (F.col("other_n") * 100 >= F.col("n") * PERCENT)
 
-    leaders = lists.groupBy("value").agg(F.min(F.struct(F.xxhash64("same"), "same", "n")).alias("lead"))
-    leaders = leaders.select("value", F.col("lead.same").alias("other"), F.col("lead.n").alias("other_n"))
-    near = lists.join(leaders, "value").where((F.col("same") != F.col("other")) & fits).select("same", "other").distinct()
-    likely = estimated(near.select(F.col("same").alias("a"), F.col("other").alias("b")), classes)
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
-    links = confirmed(stored(best, "near-likely"), classes, docs, text)
-    groups = components(links)
-
-    # What shares a list but no group yet.
-    grouped = lists.join(groups, "same", "left").withColumn("group", F.coalesce("group", "same"))
-    mixed = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("value")
-    left = stored(grouped.join(mixed, "value"), "near-left")
-    others = left.select("value", F.col("same").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-    near = left.join(others, "value").where((F.col("same") < F.col("other")) & (F.col("group") != F.col("other_group")) & fits)
-    likely = estimated(near.select(F.col("same").alias("a"), F.col("other").alias("b")).distinct(), classes)
-    more = confirmed(stored(likely, "near-likely"), classes, docs, text)
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
+    links, groups, seeds = None, None, range(1)
+    while True:
+        left, pairs = unsettled(lists, groups)
+        if links is not None and (new.isEmpty() or pairs <= PAIRS * left.count()):
+            break
+        likely = estimated(led_pairs(left, seeds, fits), classes)
+        best = likely.groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
+        new = confirmed(stored(best, "near-likely"), classes, docs, text)
+        links = new if links is None else stored(links.unionByName(new), "near-links")
+        groups = components(links)
+        seeds = range(seeds.stop, seeds.stop + LEADERS)
+
+    if pairs:
+        others = left.select("value", F.col("same").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
+        near = left.join(others, "value").where((F.col("same") < F.col("other")) & (F.col("group") != F.col("other_group")) & fits)
+        likely = estimated(near.select(F.col("same").alias("a"), F.col("other").alias("b")).distinct(), classes)
+        more = confirmed(stored(likely, "near-likely"), classes, docs, text)
+        if not more.isEmpty():
+            groups = components(links.unionByName(more))
 
     members = classes.select("same", "least").join(groups, "same", "left").withColumn("group", F.coalesce("group", "same"))
     least = members.groupBy("group").agg(F.min("least").alias("component_id"))
