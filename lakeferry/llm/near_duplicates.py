@@ -8,9 +8,12 @@
 3. The sketch of two classes' union estimates their likeness and drops most pairs.
 4. The rest are confirmed on the full shingle sets, read from the texts.
 
-Large groups aren't compared pair by pair: classes are compared with a few that lead their
-lists, in rounds, until few pairs of a list are still in different groups or a round links
-nothing more. Only those last pairs are compared one by one, so no link is lost.
+Large groups aren't compared pair by pair. Every list is led by the class with the fewest
+values of its own, which stands nearest to the middle of a group, and the others are compared
+with it. Classes that are then still in different groups meet in lists of their full sets:
+there, without a sketch's error, a text that differs too much from all others is in no list.
+They are compared with one class per list first, and then with all that are still in other
+groups, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,10 +38,8 @@ SHARED = 0.44
 #: Pairs with a lower estimate are dropped: 4.6 standard deviations below 0.75.
 ESTIMATE = 0.5
 
-#: Leaders per list in all rounds but the first, which has one.
-LEADERS = 8
-#: Rounds end when the lists hold at most this many unsettled pairs per entry.
-PAIRS = 4
+#: Set sizes of linked texts are at most this many bands apart.
+BANDS = 4
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -107,7 +108,7 @@ def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """``value``, ``same`` and ``n``: every class under its rarest retained values that
+    """``value``, ``same``, ``n`` and ``alone`` (how many values no other has): every class under its rarest retained values that
     others have too, as many as it takes to meet every class that shares enough of them."""
     values = classes.select("same", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("held")).where("held > 1")
@@ -115,7 +116,26 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     needed = F.col("kept") - F.floor(F.col("kept") * SHARED).cast("int") + 1
     alone = F.col("kept") - F.size("shared")
     rarest = F.slice("shared", F.lit(1), F.greatest(needed - alone, F.lit(0)))
-    return shared.select("same", "n", F.explode(rarest.getField("value")).alias("value"))
+    return shared.select("same", "n", alone.alias("alone"), F.explode(rarest.getField("value")).alias("value"))
+
+
+def full_lists(classes: DataFrame) -> DataFrame:
+    """Inverted lists of full shingle sets (``same``, ``n``, ``group``, ``shingles``).
+
+    Linked sets share at least PERCENT / (100 + PERCENT) of their sizes' sum, so they meet in
+    the rarest shingles that either can do without. The closer the sizes, the fewer these are:
+    a class is listed for each ``other`` band of sizes on its own."""
+    values = classes.select("same", "n", "group", F.explode("shingles").alias("value"))
+    common = values.groupBy("value").agg(F.count("*").alias("held")).where("held > 1")
+    shared = values.join(common, "value").groupBy("same", "n", "group").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("shared"))
+    step = (100 / PERCENT) ** (1 / BANDS)
+    banded = shared.withColumn("band", F.floor(F.log(step, F.col("n"))).cast("int"))
+    banded = banded.withColumn("other", F.explode(F.sequence(F.col("band") - BANDS, F.col("band") + BANDS)))
+    smallest = F.greatest(F.col("n") * PERCENT / 100, F.pow(F.lit(step), F.col("other")))
+    overlap = F.ceil((F.col("n") + smallest) * PERCENT / (100 + PERCENT) - 1e-6)
+    alone = F.col("n") - F.size("shared")
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.col("n") - overlap + 1 - alone, F.lit(0)).cast("int"))
+    return banded.select("same", "n", "group", "band", "other", F.explode(rarest.getField("value")).alias("value"))
 
 
 def estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -128,12 +148,27 @@ def estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.select("a", "b", (common / F.size(union)).alias("likely")).where(F.col("likely") >= ESTIMATE)
 
 
+def texts_of(some: DataFrame, classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``same`` and a ``text`` for the classes in ``some``."""
+    wanted = some.join(classes.select("same", "text_hash"), "same")
+    rows = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    return stored(rows.join(wanted, "text_hash").groupBy("same").agg(F.first("text").alias("text")), "near-texts")
+
+
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """``same`` and its full set of ``shingles``."""
+
+    def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in batches(frames, "text"):
+            sets = [s.view(np.int64) for s in shingle_sets(run.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([run.column("same"), pa.array(sets, pa.list_(pa.int64()))], ["same", "shingles"])
+
+    return texts.select("same", "text").mapInArrow(add, "same long, shingles array<long>")
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """The pairs that are linked by their full shingle sets."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct()
-    wanted = ends.join(classes.select("same", "text_hash"), "same")
-    rows = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    texts = stored(rows.join(wanted, "text_hash").groupBy("same").agg(F.first("text").alias("text")), "near-texts")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct(), classes, docs, text)
     own = lambda name: texts.select(F.col("same").alias(name), F.col("text").alias(f"text_{name}"))
 
     def check(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,29 +204,40 @@ def components(links: DataFrame) -> DataFrame:
     return groups
 
 
-def unsettled(lists: DataFrame, groups: DataFrame | None) -> tuple[DataFrame, int]:
-    """Lists whose classes are in more than one group, with ``group``, and how many pairs of
-    classes from different groups they hold."""
-    grouped = lists.withColumn("group", F.col("same")) if groups is None else lists.join(groups, "same", "left").withColumn("group", F.coalesce("group", "same"))
-    grouped = stored(grouped, "near-grouped")
-    sizes = grouped.groupBy("value", "group").agg(F.count("*").alias("held"))
-    mixed = sizes.groupBy("value").agg(F.sum("held").alias("all"), F.sum(F.col("held") * F.col("held")).alias("within")).where("all * all > within")
-    mixed = stored(mixed, "near-mixed")
-    pairs = mixed.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0]
-    return grouped.join(mixed.select("value"), "value"), int(pairs or 0)
-
-
-def led_pairs(left: DataFrame, seeds: range, fits: Column) -> DataFrame:
-    """Each class with the leaders of its lists that are in other groups. Every seed names
-    one leader per list, so the pairs grow with the lists and not with their squares."""
-    first = lambda seed: F.min(F.struct(F.xxhash64("same", F.lit(seed)).alias("turn"), "same", "n", "group"))
-    leaders = left.groupBy("value").agg(*[first(seed).alias(f"lead{seed}") for seed in seeds])
-    leaders = leaders.select("value", F.explode(F.array_distinct(F.array(*[F.col(f"lead{seed}").dropFields("turn") for seed in seeds]))).alias("lead"))
-    leaders = leaders.select("value", F.col("lead.same").alias("other"), F.col("lead.n").alias("other_n"), F.col("lead.group").alias("other_group"))
-    near = left.join(leaders, "value").where((F.col("group") != F.col("other_group")) & fits)
+def led_pairs(lists: DataFrame, fits: Column) -> DataFrame:
+    """Each class with the leaders of its lists: the pairs grow with the lists and not with
+    their squares."""
+    leaders = lists.groupBy("value").agg(F.min(F.struct("alone", "same", "n")).alias("lead"))
+    leaders = leaders.select("value", F.col("lead.same").alias("other"), F.col("lead.n").alias("other_n"))
+    near = lists.join(leaders, "value").where((F.col("same") != F.col("other")) & fits)
     return near.select(F.col("same").alias("a"), F.col("other").alias("b")).distinct()
 
 
+def regrouped(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists with every class's present ``group``; unlinked classes are their own."""
+    return lists.join(groups, "same", "left").withColumn("group", F.coalesce("group", "same"))
+
+
+def unsettled(lists: DataFrame) -> DataFrame:
+    """``same``, ``n`` and ``group`` of all classes that share a list with another group."""
+    mixed = lists.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return lists.join(mixed, "value", "left_semi").select("same", "n", "group").distinct()
+
+
+def one_of_each_list(lists: DataFrame) -> DataFrame:
+    """One row per full list, of a class that differs from list to list."""
+    taken = F.min(F.struct(F.xxhash64("same", "value").alias("turn"), "same", "n", "group")).alias("taken")
+    return lists.groupBy("value", "band", "other").agg(taken).select("value", "band", "other", "taken.same", "taken.n", "taken.group")
+
+
+def met_pairs(lists: DataFrame, others: DataFrame, fits: Column) -> DataFrame:
+    """Pairs of a class (``a``) and one of ``others`` (``b``) that meet in a full list and are
+    in different groups."""
+    other = others.select("value", F.col("other").alias("band"), F.col("band").alias("other"), F.col("same").alias("b"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
+    near = lists.join(other, ["value", "band", "other"]).where((F.col("group") != F.col("other_group")) & fits)
+    return near.select(F.col("same").alias("a"), "b").distinct()
+
+
 def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     key that is reachable over links, itself included) and ``kept`` (whether that is its own).
@@ -207,25 +253,19 @@ def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lists = stored(inverted_lists(classes), "near-lists")
     fits = (F.col("n") * 100 >= F.col("other_n") * PERCENT) & (F.col("other_n") * 100 >= F.col("n") * PERCENT)
 
-    links, groups, seeds = None, None, range(1)
-    while True:
-        left, pairs = unsettled(lists, groups)
-        if links is not None and (new.isEmpty() or pairs <= PAIRS * left.count()):
-            break
-        likely = estimated(led_pairs(left, seeds, fits), classes)
-        best = likely.groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
-        new = confirmed(stored(best, "near-likely"), classes, docs, text)
-        links = new if links is None else stored(links.unionByName(new), "near-links")
-        groups = components(links)
-        seeds = range(seeds.stop, seeds.stop + LEADERS)
-
-    if pairs:
-        others = left.select("value", F.col("same").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-        near = left.join(others, "value").where((F.col("same") < F.col("other")) & (F.col("group") != F.col("other_group")) & fits)
-        likely = estimated(near.select(F.col("same").alias("a"), F.col("other").alias("b")).distinct(), classes)
-        more = confirmed(stored(likely, "near-likely"), classes, docs, text)
-        if not more.isEmpty():
-            groups = components(links.unionByName(more))
+    def nearest(pairs: DataFrame) -> DataFrame:
+        best = estimated(pairs, classes).groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
+        return confirmed(stored(best, "near-likely"), classes, docs, text)
+
+    links = nearest(led_pairs(lists, fits))
+    left = stored(unsettled(regrouped(lists, components(links))), "near-unsettled")
+    sets = with_shingles(texts_of(left.select("same"), classes, docs, text)).join(left, "same")
+    full = stored(full_lists(sets), "near-full-lists")
+    links = links.unionByName(nearest(met_pairs(full, one_of_each_list(full), fits)))
+    full = stored(regrouped(full.drop("group"), components(links)), "near-full-lists")
+    likely = estimated(met_pairs(full, full, fits).where("a < b"), classes)
+    links = links.unionByName(confirmed(stored(likely, "near-likely"), classes, docs, text))
+    groups = components(links)
 
     members = classes.select("same", "least").join(groups, "same", "left").withColumn("group", F.coalesce("group", "same"))
     least = members.groupBy("group").agg(F.min("least").alias("component_id"))
