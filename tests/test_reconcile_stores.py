@@ -69,3 +69,11 @@ def test_day_filter_prunes_partitions(spark):
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(staging_day" in plan
     assert q.count() == 300
+
+
+def test_names_that_differ_only_by_case_match_by_spelling(spark):
+    inventory = lambda rows: spark.createDataFrame([("app", n, n.lower(), c) for n, c in rows], "s string, table_name string, lname string, row_count long")
+    source = inventory([("Orders", 5), ("orders", 7), ("Items", 2)])
+    target = inventory([("orders", 7), ("Orders", 5), ("ITEMS", 2), ("items", 9)])
+    rows = reconcile.reconcile(source, target, True).select("table_name", "upstream_rows", "downstream_rows").collect()
+    assert sorted(map(tuple, rows), key=str) == [("Items", 2, 2), ("Orders", 5, 5), ("items", None, 9), ("orders", 7, 7)]
