@@ -13,11 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lakeferry.llm.common import ship_code
+from lakeferry.llm.common import ship_code, stored
 from lakeferry.llm.pretokens import batches
 
 
@@ -36,10 +35,10 @@ RULES = (
 )
 
 ORDER = 5
-BUCKETS = 1 << 16
 #: How strongly the next lower order counts, in observations.
 BACKOFF = 2.0
 STEPS = 200
+POINTS = 1 << 32
 
 
 def parts(url: Column) -> tuple[Column, Column]:
@@ -59,69 +58,62 @@ def first_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return found
 
 
-def contexts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the texts and a closing one, and each order: the slot of the byte
-    with the ``order`` bytes before it, and the slot of those bytes alone. Last, how many
-    positions each text has."""
-    encoded = [t.encode() + b"\n" for t in texts]
-    sizes = np.array([len(t) for t in encoded], np.int64)
-    data = np.frombuffer(b"".join(bytes(ORDER) + t for t in encoded), np.uint8).astype(np.uint64)
-    at = np.flatnonzero(np.repeat(np.tile([False, True], len(texts)), np.ravel(np.column_stack([np.full(len(texts), ORDER), sizes]))))
-    grams, before = np.zeros((2, ORDER + 1, len(at)), np.int64)
-    for order in range(ORDER + 1):
-        past = np.zeros(len(at), np.uint64)
-        for k in range(order, 0, -1):
-            past = past * np.uint64(257) + data[at - k] + np.uint64(1)
-        for slots, code in ((before, past), (grams, past * np.uint64(257) + data[at] + np.uint64(1))):
-            slots[order] = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64) + order * BUCKETS
-    return grams, before + (ORDER + 1) * BUCKETS, sizes
+def windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the texts and a closing one: the ``ORDER`` bytes before it and the
+    byte itself, as one number. Last, how many positions each text has."""
+    encoded = [bytes(ORDER) + t.encode() + b"\n" for t in texts]
+    sizes = np.array([len(t) - ORDER for t in encoded], np.int64)
+    data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
+    first = np.arange(sizes.sum()) + ORDER * np.repeat(np.arange(len(texts)), sizes)
+    found = np.zeros(len(first), np.int64)
+    for k in range(ORDER + 1):
+        found = (found << 8) | data[first + k]
+    return found, sizes
 
 
-def count(urls: DataFrame) -> np.ndarray:
-    """How often each slot occurs in allowed and in blocked URLs (columns ``text``,
-    ``allowed``). The table's size is fixed; each task adds up its own URLs first."""
+def spread(urls: DataFrame) -> DataFrame:
+    """One row per position of each URL: the URL's ``row``, ``allowed`` and ``blocked`` with
+    the ``window`` there."""
     ship_code(urls.sparkSession)
-    slots = 2 * (ORDER + 1) * BUCKETS
+    kept = ["row", "allowed", "blocked"]
 
     def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, slots), np.int64)
         for run in batches(frames, "text", 200_000):
-            grams, before, sizes = contexts(run.column("text").to_pylist())
-            allowed = np.repeat(run.column("allowed").to_numpy(zero_copy_only=False), sizes)
-            for i, own in enumerate((allowed, ~allowed)):
-                totals[i] += np.bincount(np.concatenate([grams[:, own].ravel(), before[:, own].ravel()]), minlength=slots)
-        seen = np.flatnonzero(totals.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *map(pa.array, totals[:, seen])], ["slot", "allowed", "blocked"])
-
-    found = urls.mapInArrow(add, "slot int, allowed long, blocked long").groupBy("slot").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).toArrow()
-    counts = np.zeros((2, slots), np.float32)
-    counts[:, found.column("slot").to_numpy()] = found.column("allowed").to_numpy(), found.column("blocked").to_numpy()
-    return counts
-
-
-def differences(counts: np.ndarray, texts: Sequence[str]) -> np.ndarray:
-    """How much likelier per character each text is among allowed than blocked URLs."""
-    grams, before, sizes = contexts(texts)
-    scores = []
-    for own in counts:
-        likely = np.full(grams.shape[1], 1 / 256)
-        for order in range(ORDER + 1):
-            likely = (own[grams[order]] + BACKOFF * likely) / (own[before[order]] + BACKOFF)
-        scores.append(np.log(np.minimum(likely, 1)))
-    sums = np.append(0, np.cumsum(scores[0] - scores[1]))
-    ends = np.cumsum(sizes)
-    return (sums[ends] - sums[ends - sizes]) / sizes
-
-
-def score(urls: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Add ``difference`` to rows with a column ``text``."""
-    ship_code(urls.sparkSession)
+            found, sizes = windows(run.column("text").to_pylist())
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            yield pa.RecordBatch.from_arrays([*[run.column(k).take(owner) for k in kept], pa.array(found)], [*kept, "window"])
 
-    def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in batches(frames, "text", 200_000):
-            yield pa.RecordBatch.from_arrays([*run.columns, pa.array(differences(counts, run.column("text").to_pylist()))], [*run.schema.names, "difference"])
+    return urls.select(*kept, "text").mapInArrow(add, "row long, allowed int, blocked int, window long")
 
-    return urls.mapInArrow(add, T.StructType([*urls.schema, T.StructField("difference", T.DoubleType())]))
+
+def learn(positions: DataFrame) -> DataFrame:
+    """How much likelier each ``window``'s last byte is in allowed than in blocked URLs, given
+    the bytes before it: ``points``, the difference of logarithms in units of 1 / ``POINTS``.
+
+    Every context has a count of its own, however many there are. Windows of each order are
+    joined to those one byte shorter; at most 256 of them share a context or a shorter window.
+    """
+    seen = stored(positions.groupBy("window").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")), "url-windows")
+    sides, known = ("allowed", "blocked"), None
+    for order in range(ORDER + 1):
+        last = lambda count: F.col("window").bitwiseAND(F.lit((1 << 8 * count) - 1))
+        own = seen.groupBy(last(order + 1).alias("window")).agg(*[F.sum(k).alias(k) for k in sides])
+        context = Window.partitionBy(F.shiftright("window", 8))
+        own = own.select("window", last(order).alias("shorter"), *sides, *[F.sum(k).over(context).alias(f"{k}_before") for k in sides])
+        own = own.join(known, "shorter") if known else own.select("*", *[F.lit(1 / 256).alias(f"{k}_likely") for k in sides])
+        likely = {k: (F.col(k) + BACKOFF * F.col(f"{k}_likely")) / (F.col(f"{k}_before") + BACKOFF) for k in sides}
+        known = own.select(F.col("window").alias("shorter"), *[v.alias(f"{k}_likely") for k, v in likely.items()])
+    points = F.round((F.log("allowed_likely") - F.log("blocked_likely")) * POINTS).cast("long")
+    return known.select(F.col("shorter").alias("window"), points.alias("points"))
+
+
+def score(urls: DataFrame) -> DataFrame:
+    """The ``difference`` of each ``row``: how much likelier per character its ``text`` is among
+    the URLs marked ``allowed`` than among those marked ``blocked`` (1 or 0 each). Whole
+    numbers are added up, so the order of the rows doesn't matter."""
+    positions = spread(urls)
+    found = positions.select("row", "window").join(learn(positions), "window")
+    return found.groupBy("row").agg((F.sum("points") / F.count("*") / POINTS).alias("difference"))
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -134,8 +126,9 @@ def calibrate(scored: DataFrame) -> float:
         return 0.0
     lost = np.append(0, np.cumsum(allowed)) / allowed.sum() + 1 - np.append(0, np.cumsum(blocked)) / blocked.sum()
     best = np.flatnonzero(lost == lost.min())
-    edges = np.array([bins[0]["bin"], *[r["bin"] + 1 for r in bins]]) / STEPS
-    return float((edges[best[0]] + edges[best[-1]]) / 2)
+    # No URL lies between one bin's end and the next one's start.
+    starts, ends = np.array([r["bin"] for r in bins]) / STEPS, np.array([r["bin"] + 1 for r in bins]) / STEPS
+    return float((np.append(starts[0], ends)[best[0]] + np.append(starts, ends[-1])[best[-1]]) / 2)
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, key: str = "page_id", url: str = "url") -> DataFrame:
@@ -149,10 +142,14 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, key: str = "page_id",
     host, path = parts(F.col(url))
     found = pages.select(F.col(key), host.alias("host"), path.alias("path"))
     found = found.withColumn("fit", first_rule(rules, F.col("host"), F.col("path")))
-    found = found.select(key, "host", "path", "fit.rule", F.col("fit.verdict").alias("ruled"), F.concat("host", "path").alias("text"))
-    known = found.where("ruled is not null").select("text", (F.col("ruled") == "allow").alias("allowed"))
-    apart = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    counts = count(known.where(~apart))
-    threshold = calibrate(score(known.where(apart), counts)) if counts.any(axis=1).all() else float("-inf")
+    ruled, text = F.col("fit.verdict"), F.concat("host", "path")
+    apart = F.pmod(F.xxhash64(text), F.lit(5)) == 0
+    taught = lambda verdict: F.coalesce((ruled == verdict) & ~apart, F.lit(False)).cast("int").alias({"allow": "allowed", "block": "blocked"}[verdict])
+    found = found.select(key, "host", "path", "fit.rule", ruled.alias("ruled"), text.alias("text"), apart.alias("apart"), taught("allow"), taught("block"))
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "urls")
+    scored = stored(found.select("row", key, "host", "path", "rule", "ruled", "apart").join(score(found), "row"), "url-scores")
+    both = found.agg(F.max("allowed") + F.max("blocked")).first()[0] == 2
+    known = scored.where("apart and ruled is not null").select("difference", (F.col("ruled") == "allow").alias("allowed"))
+    threshold = calibrate(known) if both else float("-inf")
     verdict = F.coalesce("ruled", F.when(F.col("difference") >= threshold, "allow").otherwise("block"))
-    return score(found, counts).select(key, "host", "path", "rule", verdict.alias("verdict"), "difference")
+    return scored.select(key, "host", "path", "rule", verdict.alias("verdict"), "difference")

@@ -52,6 +52,19 @@ def test_rules_decide_before_the_models(spark):
     assert found[7][2:] == ("com/", "allow")
 
 
+def test_models_tell_many_different_urls_apart(spark):
+    # Made-up addresses: each side has words of its own, and no rule decides the last host.
+    rng = np.random.default_rng(0)
+    words = np.array(["".join(w) for w in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (20_000, 7))])
+    sides = {"a.com": words[:10_000], "b.com": words[10_000:]}
+    rows = [(f"x://{host if i % 10 else 'c.com'}/{'/'.join(path)}", host) for host, own in sides.items() for i, path in enumerate(rng.choice(own, (20_000, 3)))]
+    rules = [urls.Rule("allow", "a.com", "/"), urls.Rule("block", "b.com", "/")]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(rows)], "page_id long, url string")
+    found = urls.judge(pages, rules).where("rule is null").collect()
+    right = [(r["verdict"] == "allow") == (rows[r["page_id"]][1] == "a.com") for r in found]
+    assert len(right) == 4_000 and np.mean(right) > 0.95
+
+
 def test_licences(spark):
     texts = [None, "", "Released under the MIT License. Under the MIT license!", "SPDX-License-Identifier: LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 3", "CC BY-NC 4.0", "commit license"]
     rows = licenses.scan_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
