@@ -1,53 +1,62 @@
 """Shards of exactly even row counts that keep linked documents together.
 
-Balanced label propagation: documents start in shards dealt by hash. In every round, each
-set of linked documents is drawn to the shard that holds most of it; as many follow as the
-shards can take, given what leaves them. Last, all documents are laid in one order by shard
-and link and cut into equal runs, so that counts differ by one at most whatever the links
-are; sets of links are cut only where a run ends or where one is larger than a shard.
+Sets of linked documents are packed into the shards by size, the largest first, and documents
+without links fill what room is left. A set is cut only if it is larger than a shard or than
+the room left in every shard when its turn comes, and then into as few parts as that room allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import heapq
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common import ranked, stored
 
 
-def unit(*columns: Column | str) -> Column:
-    """A number in [0, 1) that follows from the columns' values."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / float(1 << 40)
-
-
-def propagate(held: DataFrame, total: int, shards: int, rounds: int) -> DataFrame:
-    """Move linked documents (``link``, ``shard``, ``n``) towards where most of their links
-    are. What a shard takes in is bounded by what leaves it and its spare room."""
-    quota = total / shards
-    spare = quota * 0.05
-    for turn in range(rounds):
-        home = held.groupBy("link").agg(
-            F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("home"), F.sum("n").alias("linked")
-        )
-        drawn = held.join(home, "link").withColumn("to", F.when(F.col("linked") <= quota, F.col("home")).otherwise(F.col("shard")))
-        flows = {(r["shard"], r["to"]): r["n"] for r in drawn.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
-        share = {}
-        for (a, b), n in flows.items():
-            if a != b:
-                inward = sum(v for (x, y), v in flows.items() if y == b != x)
-                outward = sum(v for (x, y), v in flows.items() if x == b != y)
-                share[a, b] = min(1.0, (outward + spare) / inward)
-        if not share:
-            return held
-        allowed = F.lit(0.0)
-        for (a, b), part in share.items():
-            allowed = F.when((F.col("shard") == a) & (F.col("to") == b), part).otherwise(allowed)
-        moved = F.when(unit("link", F.lit(turn)) < allowed, F.col("to")).otherwise(F.col("shard"))
-        held = stored(drawn.select("link", moved.alias("shard"), "n").groupBy("link", "shard").agg(F.sum("n").alias("n")), "shard-moves")
-    return held
-
-
-def assign_shards(docs: DataFrame, link: Column, order: Column, shards: int = 8, rounds: int = 4) -> DataFrame:
+class Run(NamedTuple):
+    """Rows from place ``start`` on, all of groups of ``size`` rows, go to ``shard`` from ``slot`` on."""
+
+    size: int
+    start: int
+    shard: int
+    slot: int
+
+
+def pack(sizes: Mapping[int, int], shards: int) -> list[Run]:
+    """Where groups go that are laid in one order, largest first; ``sizes`` has the number of
+    groups of each size.
+
+    Each group goes to the fullest shard that still takes it. One that fits in none fills the
+    emptiest shard, and what is left of it is treated as a smaller group.
+    """
+    total = sum(size * count for size, count in sizes.items())
+    room = [total * (k + 1) // shards - total * k // shards for k in range(shards)]
+    free, runs, waiting, start = list(room), [], [], 0
+    for size, count in sorted(sizes.items(), reverse=True):
+        waiting.append((-size, start, count, size))
+        start += size * count
+    heapq.heapify(waiting)
+    while waiting:
+        left, start, count, size = heapq.heappop(waiting)
+        for k in sorted(range(shards), key=free.__getitem__):
+            if taken := min(count, free[k] // -left) * -left:
+                runs.append(Run(size, start, k, room[k] - free[k]))
+                free[k], start, count = free[k] - taken, start + taken, count + taken // left
+        if count:
+            k = max(range(shards), key=free.__getitem__)
+            runs.append(Run(size, start, k, room[k] - free[k]))
+            heapq.heappush(waiting, (left + free[k], start + free[k], 1, size))
+            if count > 1:
+                heapq.heappush(waiting, (left, start - left, count - 1, size))
+            free[k] = 0
+    return runs
+
+
+def assign_shards(docs: DataFrame, link: Column, order: Column, shards: int = 8) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
 
     ``link`` has equal values for documents that belong together; null links nothing. A set
@@ -57,25 +66,18 @@ def assign_shards(docs: DataFrame, link: Column, order: Column, shards: int = 8,
     and ``slot`` are replaced.
     """
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    rows = docs.select(F.struct(*columns).alias("row"), link.alias("link"), F.xxhash64(order, link).alias("tie"))
-    rows = stored(rows.withColumn("shard", F.pmod(F.xxhash64("tie", F.lit(7)), F.lit(shards)).cast("int")), "shard-rows")
-    total = rows.count()
-    counts = rows.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
-    linked = counts.groupBy("link").agg(F.sum("n").alias("linked")).where("linked > 1").select("link")
-    settled = propagate(stored(counts.join(linked, "link"), "shard-links"), total, shards, rounds)
-    # The shards of a set of links, each with the share of documents up to it.
-    before = F.sum("n").over(Window.partitionBy("link").orderBy("shard"))
-    whole = F.sum("n").over(Window.partitionBy("link"))
-    homes = settled.select("link", F.struct((before / whole).alias("upto"), F.col("shard").alias("home")).alias("part")).groupBy("link").agg(F.sort_array(F.collect_list("part")).alias("homes"))
-    placed = rows.join(homes, "link", "left")
-    home = F.element_at(F.filter("homes", lambda part: part["upto"] > unit("tie")), 1)["home"]
-    # Documents without links lie at both ends of a shard, where the cuts fall.
-    side = F.when(F.col("homes").isNotNull(), 0).otherwise(F.when(F.pmod("tie", F.lit(2)) == 0, -1).otherwise(1))
-    keyed = placed.select("row", F.coalesce(home, "shard").alias("home"), side.alias("side"), "link", "tie")
-    placed = ranked(keyed, [F.col(c) for c in ("home", "side", "link", "tie")], "place", "shard-order")
-    shard = F.expr(f"place * {shards} div {max(total, 1)}")
-    start = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return placed.select("row.*", "place", shard.cast("int").alias("shard")).withColumn("slot", F.col("place") - start).drop("place")
+    rows = stored(docs.select(F.struct(*columns).alias("row"), link.alias("link"), F.xxhash64(order, link).alias("tie")), "shard-rows")
+    linked = stored(rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where("n > 1"), "shard-links")
+    # Different sizes are few: N rows have fewer than the square root of 2 N.
+    sizes = {r["n"]: r["count"] for r in linked.groupBy("n").count().collect()}
+    sizes[1] = rows.count() - sum(n * count for n, count in sizes.items())
+    runs = docs.sparkSession.createDataFrame(pack(sizes, shards), "size long, start long, shard int, first long")
+    runs = runs.groupBy("size").agg(F.collect_list(F.struct("start", "shard", "first")).alias("runs"))
+    sized = rows.join(linked, "link", "left").select("row", "link", "tie", F.coalesce("n", F.lit(1)).alias("size"))
+    placed = ranked(sized, [F.desc("size"), F.col("link"), F.col("tie")], "place", "shard-order").join(F.broadcast(runs), "size")
+    run = F.array_max(F.filter("runs", lambda r: r["start"] <= F.col("place")))
+    found = placed.select("row", "place", run.alias("run"))
+    return found.select("row.*", F.col("run.shard").alias("shard"), (F.col("run.first") + F.col("place") - F.col("run.start")).alias("slot"))
 
 
 def shard_by_text(docs: DataFrame, shards: int = 8) -> DataFrame:

@@ -86,3 +86,12 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     cut = sum(len({of[i] for i in range(60) if i % 9 == k}) > 1 for k in range(9))
     assert len(rows) == len(texts) and cut <= 3
     assert shard_by_text(docs.limit(0)).count() == 0
+
+
+def test_only_groups_larger_than_a_shard_are_cut(spark):
+    sizes = {"third": 270, "large": 90, "half": 50, "tenth": 80, **{f"small {k}": 3 for k in range(20)}}
+    texts = [name for name, n in sizes.items() for _ in range(n)] + [f"alone {i}" for i in range(250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shard_by_text(docs).collect()
+    used = {name: len({r["shard"] for r in rows if texts[r["doc_id"]] == name}) for name in sizes}
+    assert len(rows) == 800 and used == {name: 3 if name == "third" else 1 for name in sizes}
