@@ -71,3 +71,29 @@ def test_licences(spark):
     assert [r["labels"] for r in rows] == ["", "", "mit", "lgpl-2.1", "lgpl-3", "cc-by-nc", ""]
     assert (rows[2]["n_words"], rows[2]["n_base"], rows[2]["first_word"], rows[2]["last_word"]) == (9, 2, 1, 5)
     assert len(licenses.rules()) > 200
+
+
+def test_no_licence_name_is_filtered_out():
+    names = {name: label for label, name in (line.split("; ") for line in licenses.NAMES.strip().splitlines())}
+    for name in names:
+        for example in licenses.alternatives(name):
+            example = example.replace("the \t you", "the heck you").replace("\t", "")
+            for text in (f"it is released under {example}", f"the {example} license", f"spdx license identifier {example}"):
+                place = lambda at, text=text: text.count(" ", 0, at)
+                found = [licenses.Span(r.label, place(m.start()), place(m.end()) + 1, r.score) for r in licenses.rules() for m in r.pattern.finditer(text)]
+                assert found and licenses.scan(text.encode())[1] == licenses.resolve(found), text
+
+
+def test_licences_are_known_by_their_own_words():
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that: 1. ... "
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files": "mit",
+        bsd: "bsd",
+        bsd + "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY": "bsd-2-clause",
+        bsd + "provided with the distribution. 3. Neither the name of": "bsd-3-clause",
+        bsd + "3. All advertising materials mentioning features. 4. Neither the name of": "bsd-4-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "Licensed under the X11 License": "mit",
+        "distributed under simplified BSD": "bsd-2-clause",
+    }
+    assert {text: [s.label for s in licenses.scan(text.lower().encode())[1]] for text in texts} == {text: [label] for text, label in texts.items()}
