@@ -19,8 +19,10 @@ from lakeferry.llm.common import bound, partitions
 K = 3
 CELLS = 64
 KEPT = 2
-#: Pieces are words, cut after this many characters, so texts without spaces have some too.
-PIECE = r"\S{1,12}"
+#: Pieces are words of up to 12 characters. Longer runs, as in texts without spaces, have one
+#: piece from every character on, so an edit changes only the pieces around it.
+WORD = r"(?<!\S)\S{1,12}(?!\S)"
+PIECE = rf"(?=({WORD}|\S{{1,4}}))(?:{WORD}|\S)"
 #: Bits for a piece's place, below the hash, and for the hash, below the cell.
 PLACE_BITS, HASH_BITS = 24, 33
 
@@ -77,7 +79,7 @@ def _signature(numbered: Column) -> Column:
 
 def signature(text: Column) -> Column:
     """A text's signature, an array of bigint; empty for null, empty and blank texts."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1))
     return bound(pieces, lambda own: bound(_kmers(own), lambda kmers: bound(_numbered(kmers), _signature)))
 
 

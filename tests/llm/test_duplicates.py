@@ -95,3 +95,12 @@ def test_only_groups_larger_than_a_shard_are_cut(spark):
     rows = shard_by_text(docs).collect()
     used = {name: len({r["shard"] for r in rows if texts[r["doc_id"]] == name}) for name in sizes}
     assert len(rows) == 800 and used == {name: 3 if name == "third" else 1 for name in sizes}
+
+
+def test_one_more_character_leaves_a_text_without_spaces_alike(spark):
+    # Made-up text of random Chinese characters.
+    text = "".join(random.Random(1).choices([chr(c) for c in range(0x4E00, 0x5200)], k=3000))
+    likeness = fingerprints.likeness(fingerprints.signature(F.col("a")), fingerprints.signature(F.col("b")))
+    other = "".join(random.Random(2).choices(text, k=3000))
+    near, far = (r[0] for r in spark.createDataFrame([(text, "新" + text), (text, other)], "a string, b string").select(likeness).collect())
+    assert near > 0.9 and far < 0.1
