@@ -1,6 +1,6 @@
 """Finds benchmark passages in training texts, also where single words were replaced.
 
-Spaced seeds: every run of ``SPAN`` words is hashed under fixed masks that leave some
+Spaced seeds: every run of a few words is hashed under fixed masks that leave some
 positions out, so a replaced word spoils only the seeds that look at it. Seeds that a text
 shares with a benchmark item say where to lay the two side by side; the words around are
 then compared one by one. All steps are DataFrame operations.
@@ -8,18 +8,21 @@ then compared one by one. All steps are DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common import bound, stored
 
-#: Word positions that count.
-MASKS = ("11011011", "11100111")
-SPAN = 8
 #: A leak is a run of ``WINDOW`` item words (the whole item if shorter) of which at least
 #: ``AGREE`` stand in the text at the same distances.
 WINDOW = 13
 AGREE = 0.8
+#: Word positions that count, for items of so many words or more. Wherever the words stand that
+#: ``AGREE`` lets differ, one of an item's seeds looks at none of them.
+MASKS = {13: ("11011011", "11100111", "11010011"), 6: ("1111", "11011"), 3: ("111", "1101"), 2: ("11",), 1: ("1",)}
 #: Seeds of the benchmark are sent to every task up to this many; more are joined by shuffle.
 SENT_SEEDS = 500_000
 
@@ -28,21 +31,22 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(tokens: Column) -> Column:
-    """Hashes of all runs of ``SPAN`` words, one mask after the other; null for fewer words."""
-    def under(number: int, mask: str) -> Column:
+def seeds(tokens: Column, masks: Sequence[str]) -> Column:
+    """Hashes of the runs that start at each word, one mask after the other; null where too few
+    words are left."""
+    def under(mask: str) -> Column:
         picked = [k for k, used in enumerate(mask) if used == "1"]
-        return F.transform(F.sequence(F.lit(0), F.size(tokens) - SPAN), lambda at: F.xxhash64(F.lit(number), *[F.get(tokens, at + k) for k in picked]))
+        return F.transform(tokens, lambda _, at: F.when(at + len(mask) <= F.size(tokens), F.xxhash64(F.lit(mask), *[F.get(tokens, at + k) for k in picked])))
 
-    return F.when(F.size(tokens) >= SPAN, F.concat(*[under(n, m) for n, m in enumerate(MASKS)]))
+    return F.concat(*[under(m) for m in masks])
 
 
-def exploded_seeds(rows: DataFrame, text: str, key: str) -> DataFrame:
+def exploded_seeds(rows: DataFrame, text: str, key: str, masks: Sequence[str]) -> DataFrame:
     """One row per seed of each text: the key, ``seed`` and the run's first word ``at``. The
     outer explode matters: for the plain one, Spark computes all seeds a second time as a
     filter on the scan."""
-    runs = rows.select(key, bound(words(F.col(text)), seeds).alias("seeds"))
-    found = runs.select(key, (F.size("seeds") / len(MASKS)).cast("int").alias("runs"), F.posexplode_outer("seeds").alias("at", "seed"))
+    runs = rows.select(key, bound(words(F.col(text)), lambda tokens: seeds(tokens, masks)).alias("seeds"))
+    found = runs.select(key, (F.size("seeds") / len(masks)).cast("int").alias("runs"), F.posexplode_outer("seeds").alias("at", "seed"))
     return found.select(key, "seed", F.expr("at % runs").alias("at")).where("seed is not null")
 
 
@@ -59,20 +63,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     """Texts that hold a passage of the benchmark.
 
     Returns one row per such text, not per document: ``digest`` (see ``digest``), the sorted
-    ``items`` and ``agreement``, the largest share of agreeing words in a window. Items of
-    fewer than ``SPAN`` words have no seed and are never found; null texts hold nothing.
+    ``items`` and ``agreement``, the largest share of agreeing words in a window. Items
+    without a word are never found; null texts hold nothing.
     """
     texts = docs.select(digest(F.col(text)).alias("digest"), F.col(text).alias("text")).where("text is not null")
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
-    sought = exploded_seeds(items, "text", "item").withColumnRenamed("at", "item_at")
+    length, least = F.size(words(F.col("text"))), F.lit(0)
+    for shortest in sorted(MASKS):
+        least = F.when(length >= shortest, F.lit(shortest)).otherwise(least)
+    # Texts are read only under the masks that some item needs.
+    sized = items.withColumn("least", least)
+    needed = [r["least"] for r in sized.select("least").distinct().collect() if r["least"]] or [WINDOW]
+    sought = reduce(DataFrame.unionByName, [exploded_seeds(sized.where(F.col("least") == k), "text", "item", MASKS[k]) for k in needed]).withColumnRenamed("at", "item_at")
     if sought.count() <= SENT_SEEDS:
         sought = F.broadcast(sought)
-    hits = exploded_seeds(texts, "text", "digest").join(sought, "seed").select("digest", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    hits = stored(hits, "leak-hits")
+    hits = exploded_seeds(texts, "text", "digest", [m for k in needed for m in MASKS[k]]).join(sought, "seed").select("digest", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+    hits = stored(hits.groupBy("digest", "item").agg(F.collect_set("shift").alias("shifts")), "leak-hits")
     # One copy of every text that shares a seed.
     hit_texts = texts.join(hits.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
     laid = hits.join(hit_texts, "digest").join(items.withColumnRenamed("text", "item_text"), "item")
-    agreement = bound(words(F.col("item_text")), lambda own: bound(words(F.col("text")), lambda tokens: best_window(own, tokens, F.col("shift"))))
+    agreement = bound(words(F.col("item_text")), lambda own: bound(words(F.col("text")), lambda tokens: F.array_max(F.transform("shifts", lambda shift: best_window(own, tokens, shift)))))
     compared = laid.select("digest", "item", agreement.alias("agreement"))
     return compared.where(F.col("agreement") >= AGREE).groupBy("digest").agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("agreement").alias("agreement"))
 

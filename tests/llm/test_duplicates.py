@@ -1,6 +1,7 @@
 """Near duplicates, fingerprints, leaks and shards against brute force on small rows."""
 
 import hashlib
+import itertools
 import random
 
 import pytest
@@ -104,3 +105,13 @@ def test_one_more_character_leaves_a_text_without_spaces_alike(spark):
     other = "".join(random.Random(2).choices(text, k=3000))
     near, far = (r[0] for r in spark.createDataFrame([(text, "新" + text), (text, other)], "a string, b string").select(likeness).collect())
     assert near > 0.9 and far < 0.1
+
+
+def test_leaks_are_found_wherever_the_allowed_words_differ(spark):
+    items, rows = {n: [f"{w}{n}" for w in made_up(n, n)] for n in range(1, 14)}, []
+    for n, item in items.items():
+        for places in itertools.combinations(range(n), n // 5):
+            rows.append((n, " ".join(["before", *["other" if k in places else w for k, w in enumerate(item)], "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontaminate.mark(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert len(found) == len(rows) and all(r["items"] == [r["doc_id"]] for r in found)
