@@ -8,6 +8,7 @@ here, in numpy, by backpropagation through time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from lakeferry.llm.pretokens import batches
 WINDOW = 48
 HIDDEN = 8
 UNKNOWN = "und"
-#: Training reads this many documents at most, and this many windows of each.
+#: Training reads this many documents of each language at most, and this many windows of each.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_WINDOWS = 8
 LETTER = regex.compile(r"\p{L}")
@@ -176,17 +177,29 @@ def held_out(key: Column) -> Column:
 def train_network(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", documents: int = TRAINING_DOCUMENTS) -> Network:
     """Fit a network to the labelled documents that aren't held out.
 
-    At most ``documents`` of them are read, chosen by a hash, and ``TRAINING_WINDOWS``
-    windows from the start of each: a bounded sample, whatever the table's size. Without
-    any labelled text the network knows no language and predicts ``und``.
+    At most ``documents`` of each language are read, chosen by a hash, and of each long text
+    ``TRAINING_WINDOWS`` windows spread evenly over it. So every labelled language is known,
+    however rare, and the sample grows only with their number. Without any labelled text the
+    network knows no language and predicts ``und``.
     """
     labelled = docs.where(~held_out(F.col(key)) & F.col(key).isNotNull() & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    picked = labelled.select(F.col(lang).alias("lang"), F.substring(text, 1, WINDOW * TRAINING_WINDOWS).alias("text"), F.xxhash64(key, text).alias("pick"))
-    rows = picked.orderBy("pick", "lang").limit(documents).collect()
-    languages = sorted({r["lang"] for r in rows})
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(key, text).alias("pick"))
+    counts = labelled.select("lang", "pick").distinct().groupBy("lang").count()
+    # About twice as many as wanted, so that chance leaves enough of each language.
+    shares = F.broadcast(counts.select("lang", (2 * documents / F.col("count")).alias("share")))
+    drawn = labelled.join(shares, "lang").where(F.pmod("pick", F.lit(1 << 30)) / (1 << 30) < F.col("share"))
+    spread = F.transform(F.sequence(F.lit(0), F.lit(TRAINING_WINDOWS - 1)), lambda k: F.substr("text", (k * (F.length("text") - WINDOW) / (TRAINING_WINDOWS - 1)).cast("int") + 1, F.lit(WINDOW)))
+    pieces = F.when(F.length("text") > WINDOW * TRAINING_WINDOWS, spread).otherwise(F.array("text"))
+    found = drawn.select("lang", "pick", pieces.alias("pieces")).dropDuplicates(["lang", "pick"]).collect()  # bounded for each language
+    taken, rows = Counter(), []
+    for r in sorted(found, key=lambda r: (r["lang"], r["pick"])):
+        taken[r["lang"]] += 1
+        if taken[r["lang"]] <= documents:
+            rows += [(r["lang"], piece.encode()) for piece in r["pieces"]]
+    languages = sorted(taken)
     network = Network(languages)
     if rows:
-        network.train([r["text"].encode() for r in rows], np.array([languages.index(r["lang"]) for r in rows]))
+        network.train([piece for _, piece in rows], np.array([languages.index(name) for name, _ in rows]))
     return network
 
 

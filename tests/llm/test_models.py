@@ -97,3 +97,11 @@ def test_licences_are_known_by_their_own_words():
         "distributed under simplified BSD": "bsd-2-clause",
     }
     assert {text: [s.label for s in licenses.scan(text.lower().encode())[1]] for text in texts} == {text: [label] for text, label in texts.items()}
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: the second language has 5 rows of 2,005.
+    rows = [(i, f"the and of {i}", "en") for i in range(2_000)] + [(i, f"что это такое {i}", "ru") for i in range(2_000, 2_005)]
+    network = language.train_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents=20)
+    assert network.languages == ["en", "ru"]
+    assert network.predict(["это что".encode()]).argmax() == 1
