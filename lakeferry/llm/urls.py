@@ -135,17 +135,17 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, key: str = "page_id",
     """A verdict for every URL.
 
     Returns the key, ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` (``allow``
-    or ``block``: the rule's, else the models') and ``difference``. Null URLs have empty
+    or ``block``: the rule's, else the models') and ``difference``. The models read whole URLs. Null URLs have empty
     parts and are judged by the models like any other. If the rules decide no URL either
     way, the models know one side at most and everything left is allowed.
     """
     host, path = parts(F.col(url))
-    found = pages.select(F.col(key), host.alias("host"), path.alias("path"))
+    found = pages.select(F.col(key), host.alias("host"), path.alias("path"), F.coalesce(url, F.lit("")).alias("text"))
     found = found.withColumn("fit", first_rule(rules, F.col("host"), F.col("path")))
-    ruled, text = F.col("fit.verdict"), F.concat("host", "path")
+    ruled, text = F.col("fit.verdict"), F.col("text")
     apart = F.pmod(F.xxhash64(text), F.lit(5)) == 0
     taught = lambda verdict: F.coalesce((ruled == verdict) & ~apart, F.lit(False)).cast("int").alias({"allow": "allowed", "block": "blocked"}[verdict])
-    found = found.select(key, "host", "path", "fit.rule", ruled.alias("ruled"), text.alias("text"), apart.alias("apart"), taught("allow"), taught("block"))
+    found = found.select(key, "host", "path", "fit.rule", ruled.alias("ruled"), "text", apart.alias("apart"), taught("allow"), taught("block"))
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "urls")
     scored = stored(found.select("row", key, "host", "path", "rule", "ruled", "apart").join(score(found), "row"), "url-scores")
     both = found.agg(F.max("allowed") + F.max("blocked")).first()[0] == 2

@@ -105,3 +105,11 @@ def test_rare_languages_are_learned(spark):
     network = language.train_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents=20)
     assert network.languages == ["en", "ru"]
     assert network.predict(["это что".encode()]).argmax() == 1
+
+
+def test_models_read_whole_urls(spark):
+    # Made-up addresses.
+    rows = [(i, f"x://{host}/{i}?{word}") for i, (host, word) in enumerate([("a.com", "good"), ("b.com", "bad")] * 50)] + [(100, "c.org/?good"), (101, "c.org/?bad")]
+    rules = [urls.Rule("allow", "a.com", "/"), urls.Rule("block", "b.com", "/")]
+    found = {r["page_id"]: r for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert found[100]["host"] == "" and found[100]["difference"] > found[101]["difference"]
