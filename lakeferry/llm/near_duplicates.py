@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common import ship_code, stored
-from lakeferry.llm.pretokens import batches, powers
+from lakeferry.llm.pretokens import LONG, batches, powers, strong_hash
 
 SHINGLE = 5
 SKETCH = 64
@@ -72,9 +72,12 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         return [np.zeros(0, np.uint64)] * len(texts)
     ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
     up, down = powers(len(data))
-    words = _mix(np.add.reduceat(values * up, starts) * down[starts] + (ends - starts).astype(np.uint64))
+    sums = np.add.reduceat(values * up, starts) * down[starts]
+    for k in np.flatnonzero(ends - starts > LONG).tolist():
+        sums[k] = strong_hash(values[starts[k] : ends[k]])
+    words = _mix(sums + (ends - starts).astype(np.uint64))
     sums = np.zeros(len(words), np.uint64)
-    for k in range(SHINGLE):
+    for k in range(min(SHINGLE, len(words))):
         sums[: len(words) - k] = sums[: len(words) - k] * np.uint64(0xD1342543DE82EF95) + words[k:]
     hashes = _mix(sums)
     bounds = np.searchsorted(starts, np.append(0, np.cumsum([len(t) + 1 for t in encoded])) + 1)

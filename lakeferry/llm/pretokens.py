@@ -13,6 +13,7 @@ numbers instead of building a string for every piece.
 from __future__ import annotations
 
 import functools
+import hashlib
 
 import numpy as np
 import pandas as pd
@@ -65,6 +66,16 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _Powers.to(size)
 
 
+#: Longer pieces are hashed by ``strong_hash``: a rolling hash of 64 bits gives some long pieces of
+#: two alternating characters equal values, whatever its base.
+LONG = 256
+
+
+def strong_hash(values: np.ndarray) -> np.uint64:
+    """A hash without known collisions, for pieces too rare to need a fast one."""
+    return np.frombuffer(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), np.uint64)[0]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
@@ -104,9 +115,11 @@ def piece_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     up, down = powers(len(points))
-    sums = np.add.reduceat(_point_values()[points] * up, starts)
-    lengths = np.diff(starts, append=len(points)).astype(np.uint64)
-    mixed = sums * down[starts] + lengths * np.uint64(0xD6E8FEB86659FD93)
+    sums = np.add.reduceat(_point_values()[points] * up, starts) * down[starts]
+    lengths = np.diff(starts, append=len(points))
+    for k in np.flatnonzero(lengths > LONG).tolist():
+        sums[k] = strong_hash(points[starts[k] : starts[k] + lengths[k]])
+    mixed = sums + lengths.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(29))
 
 

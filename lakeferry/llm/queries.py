@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import bpe, decontaminate, fingerprints, language, licenses, near_duplicates, quality, urls
+from lakeferry.llm import bpe, decontaminate, filter_audit, fingerprints, language, licenses, near_duplicates, quality, quality_rules, token_alignment, urls
 from lakeferry.llm.shards import shard_by_text
 from lakeferry.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from lakeferry.session import scratch_path
@@ -71,3 +71,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by likeness; one of each group is kept."""
     return near_duplicates.group_documents(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what five filters remove from each source, in every order."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep or reject every document by rules that rarely reject one labelled as good."""
+    return quality_rules.judge(table(spark, folder, "documents"), table(spark, folder, "labels").where("quality = 1"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two tokenizers' tokens of every document."""
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"), *token_alignment.default_tokenizers())

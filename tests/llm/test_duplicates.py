@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.llm import decontaminate, fingerprints, near_duplicates
+from lakeferry.llm.pretokens import Pieces
 from lakeferry.llm.shards import shard_by_text
 
 
@@ -44,6 +45,24 @@ def test_groups_equal_brute_force(spark, texts):
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
 
 
+def test_runs_with_less_than_a_shingle(spark):
+    """A task may get a few words in all: they are one shingle."""
+    words = ["one", "two", "three", "four", "five", "six"]
+    sizes = [[len(s) for s in near_duplicates.shingle_sets([" ".join(words[:n])])] for n in range(7)]
+    assert sizes == [[0], [1], [1], [1], [1], [1], [2]]
+    docs = spark.createDataFrame([(3, "one two"), (2, "One TWO")], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.group_documents(docs).collect())) == [(2, 1, 2, True), (3, 1, 2, False)]
+
+
+def test_long_words_with_colliding_sums():
+    """These two words of 2,048 letters have equal rolling hashes of 64 bits for any odd base."""
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    pair = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    first, second = near_duplicates.shingle_sets(pair)
+    assert first[0] != second[0]
+    assert len(Pieces(pair).distinct) == 2
+
+
 def test_leaks_are_found_despite_a_replaced_word(spark):
     item = made_up(5, 30)
     replaced = [*item[:12], "other", *item[13:]]
