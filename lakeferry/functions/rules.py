@@ -107,6 +107,11 @@ def writer_count(partitions: int, caller: int | None = None, configured: int = 5
     return max(4, min(partitions, 32))
 
 
+def bounded_writers(rows: int, most: int = 50, rows_per_writer: int = 1_000_000) -> int:
+    """Concurrent writers in proportion to a load's rows, ``most`` at most."""
+    return max(1, min(most, -(-rows // rows_per_writer)))
+
+
 def percent(numerator: Column, denominator: Column) -> Column:
     """``round(100 * numerator / denominator, 2)``; null when the denominator is 0."""
     return F.round(F.try_divide(numerator * F.lit(100.0), denominator.cast("double")), 2)

@@ -137,19 +137,35 @@ def target_ddl(src_objects: DataFrame, src_columns: DataFrame) -> DataFrame:
     )
 
 
+def create_statement(namespace: str, table: str, catalog_rows: Sequence[Row]) -> str:
+    """The statement of ``target_ddl`` for one table, from its mapped column rows."""
+    lines = [f"  {quote_ident(r['column_name'])} {r['target_type']}{' NOT NULL' if r['is_nullable'] == 'NO' else ''}," for r in catalog_rows]
+    audit = ",\n".join(f"  {quote_ident(n)} {t}" for n, t in AUDIT_COLUMN_TYPES)
+    head = f"CREATE TABLE IF NOT EXISTS {quote_ident(namespace)}.{quote_ident(table)} ("
+    return "\n".join([head, *lines, audit, DDL_TAIL.replace("{c1}", quote_ident(catalog_rows[0]["column_name"]))])
+
+
 def table_catalog_rows(columns: DataFrame, catalog: str, schema: str, table: str) -> list[Row]:
     """The mapped column rows of one table, in ordinal order (one row per column)."""
-    mapped = columns.where(
-        (F.col("table_catalog") == catalog) & (F.col("table_schema") == schema) & (F.col("table_name") == table)
-    ).select(
+    own = (F.col("table_catalog") == catalog) & (F.col("table_schema") == schema) & (F.col("table_name") == table)
+    return estate_catalog_rows(columns.where(own)).get((catalog, schema, table), [])
+
+
+def estate_catalog_rows(columns: DataFrame) -> dict[tuple[str, str, str], list[Row]]:
+    """The mapped column rows of every table, as ``table_catalog_rows`` gives them for one:
+    jobs over many tables read the catalog once."""
+    mapped = columns.select(
+        *TABLE_KEY,
         F.col("ordinal_position").cast("int").alias("ordinal"),
         "column_name",
         "is_nullable",
         target_type_col(F.col("data_type"), F.col("char_max_length"), F.col("numeric_precision"),
                         F.col("numeric_scale")).alias("target_type"),
     )
-    by_ordinal = {r["ordinal"]: r for r in mapped.collect()}
-    return [by_ordinal[k] for k in sorted(by_ordinal)]
+    tables: dict[tuple[str, str, str], dict[int, Row]] = {}
+    for r in mapped.collect():
+        tables.setdefault((r["table_catalog"], r["table_schema"], r["table_name"]), {})[r["ordinal"]] = r
+    return {key: [rows[k] for k in sorted(rows)] for key, rows in tables.items()}
 
 
 def _resolve(df: DataFrame, name: str) -> str | None:
@@ -170,7 +186,7 @@ def conform_table(df: DataFrame, catalog_rows: Sequence[Row]) -> DataFrame:
     out = []
     for c in df.columns:
         if c in types and df.schema[c].dataType != types[c]:
-            out.append(F.try_cast(col_of(c), types[c]).alias(c))
+            out.append(col_of(c).try_cast(types[c]).alias(c))
         else:
             out.append(col_of(c))
     return df.select(*out)

@@ -4,7 +4,9 @@ A folder holds one ``<name>.parquet`` per table: the source catalog views
 (``src_objects``, ``src_columns``, ``src_key_columns``, ``src_partitions``), the lake
 listing and file manifest (``lake_tables``, ``lake_files``), the target listing
 (``target_tables``), the load history (``load_runs``), and table data such as the
-source ledger (``ledger_lines``) and its partly loaded target copy (``ledger_target``).
+source ledger (``ledger_lines``), its partly loaded target copy (``ledger_target``) and change
+feed (``ledger_changes``), and the rows of all other source and lake tables as text cells
+(``src_rows``, ``lake_rows``).
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ METADATA_TABLES = (
     "target_tables",
     "load_runs",
 )
-DATA_TABLES = ("ledger_lines", "ledger_target")
+DATA_TABLES = ("ledger_lines", "ledger_target", "ledger_changes", "src_rows", "lake_rows")
 
 
 class Estate:

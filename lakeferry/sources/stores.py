@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
@@ -32,10 +33,20 @@ DAY_COLUMN = "staging_day"
 NOT_NULL_PROPERTY = "lakeferry.not_null"
 
 
+#: Table property with the exact name of the source table that a table was copied from.
+SOURCE_PROPERTY = "lakeferry.source"
+#: Table property naming the column whose day splits the table.
+DAY_OF_PROPERTY = "lakeferry.day_of"
+
+
 class TableNotFound(LookupError):
     pass
 
 
+class NameTaken(ValueError):
+    """A table already holds the copy of another source table, whose name differs only by case."""
+
+
 class NotNullViolation(ValueError):
     pass
 
@@ -164,9 +175,22 @@ class CatalogStore:
     def count(self, namespace: str, table: str) -> int:
         return self.read_layout(namespace, table).count()
 
+    def properties(self, namespace: str, table: str) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(namespace, table)}").collect()}
+
     def not_null_columns(self, namespace: str, table: str) -> list[str]:
-        props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(namespace, table)}").collect()}
-        return json.loads(props.get(NOT_NULL_PROPERTY, "[]"))
+        return json.loads(self.properties(namespace, table).get(NOT_NULL_PROPERTY, "[]"))
+
+    def check_owner(self, namespace: str, table: str, source: str) -> None:
+        """Raise NameTaken if the table exists as the copy of another source table than ``source``."""
+        if self.exists(namespace, table):
+            owner = self.properties(namespace, table).get(SOURCE_PROPERTY, source)
+            if owner != source:
+                raise NameTaken(f"{namespace}.{table} already belongs to {owner}, whose name differs only by case")
+
+    def _set_properties(self, namespace: str, table: str, properties: Mapping[str, str]) -> None:
+        listed = ", ".join(f"'{k}' = '{sql_string(v)}'" for k, v in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.name(namespace, table)} SET TBLPROPERTIES ({listed})")
 
     def describe(self, namespace: str, table: str) -> DataFrame:
         """One row per column as created: ordinal, column_name, nullable."""
@@ -178,11 +202,14 @@ class CatalogStore:
         )
 
     # -- writing ----------------------------------------------------------------
-    def replace(self, df: DataFrame, namespace: str, table: str, day_of: str | None = None) -> None:
+    def replace(self, df: DataFrame, namespace: str, table: str, day_of: str | None = None, source: str | None = None) -> None:
         """Create or replace the table whole with ``df``. With ``day_of``, the table is
         split into day partitions of that column; rows are rebalanced by day first, so a
-        hot day is spread over several writers instead of one."""
+        hot day is spread over several writers instead of one. ``source`` is the exact name of
+        the copied table: the copy of another one is never replaced."""
         self.create_namespace(namespace)
+        if source is not None:
+            self.check_owner(namespace, table, source)
         writer_input = df
         if day_of is not None:
             if DAY_COLUMN in df.columns:
@@ -192,6 +219,26 @@ class CatalogStore:
         if day_of is not None:
             w = w.partitionBy(DAY_COLUMN)
         w.saveAsTable(self.name(namespace, table))
+        known = {SOURCE_PROPERTY: source, DAY_OF_PROPERTY: day_of}
+        if any(known.values()):
+            self._set_properties(namespace, table, {k: v for k, v in known.items() if v is not None})
+
+    def replace_days(self, df: DataFrame, namespace: str, table: str, days: Sequence[datetime.date | None]) -> None:
+        """Replace the rows of the given ``days`` with ``df``, whose rows all fall on them, in a
+        table that is split by day. Files of other days aren't touched. ``df`` mustn't read the
+        table itself, unless it is materialised."""
+        name, day_of = self.name(namespace, table), self.properties(namespace, table)[DAY_OF_PROPERTY]
+        columns = [c for c in self.spark.table(name).columns if c != DAY_COLUMN]
+        out = enforce_not_null(select_by_name(df, columns), self.not_null_columns(namespace, table), name)
+        out = out.withColumn(DAY_COLUMN, F.to_date(col_of(day_of)))
+        written = {r[0] for r in out.select(DAY_COLUMN).distinct().collect()}  # one row per day
+        if written - set(days):
+            raise ValueError(f"rows of other days than those to replace: {sorted(map(str, written - set(days)))[:5]}")
+        out.hint("rebalance", DAY_COLUMN).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        emptied = [d for d in days if d not in written]
+        for k in range(0, len(emptied), 500):
+            parts = ", ".join(f"PARTITION ({DAY_COLUMN} = {'NULL' if d is None else f"DATE '{d}'"})" for d in emptied[k : k + 500])
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {parts}")
 
     def create(
         self,
@@ -199,21 +246,30 @@ class CatalogStore:
         table: str,
         fields: Sequence[tuple[str, T.DataType, bool]],
         properties: Mapping[str, str] | None = None,
+        day_of: str | None = None,
+        statement: str | None = None,
     ) -> bool:
-        """Create the table if absent from ``(name, type, nullable)`` fields; an existing
-        table is left untouched. Returns whether it was created."""
+        """Create the table if absent from ``(name, type, nullable)`` fields, split into day
+        partitions of ``day_of`` if given; an existing table is left untouched, but that of
+        another source table is refused. Returns whether it was created. ``statement`` is for
+        stores that run their own SQL."""
         if not fields:
             raise ValueError(f"{namespace}.{table} has no columns")
         self.create_namespace(namespace)
         if self.exists(namespace, table):
+            self.check_owner(namespace, table, table)
             return False
-        props = dict(properties or {})
+        props = {SOURCE_PROPERTY: table, **(properties or {})}
+        split = ""
+        if day_of is not None:
+            fields = [*fields, (DAY_COLUMN, T.DateType(), True)]
+            props[DAY_OF_PROPERTY], split = day_of, f"PARTITIONED BY ({DAY_COLUMN}) "
         props[NOT_NULL_PROPERTY] = json.dumps([n for n, _, nullable in fields if not nullable])
         cols = ", ".join(f"{quote_ident(n)} {t.simpleString()}" for n, t, _ in fields)
         tblprops = ", ".join(f"'{k}' = '{sql_string(v)}'" for k, v in props.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({cols}) "
-            f"USING {self.file_format} TBLPROPERTIES ({tblprops})"
+            f"USING {self.file_format} {split}TBLPROPERTIES ({tblprops})"
         )
         return True
 
@@ -222,6 +278,11 @@ class CatalogStore:
         if not self.exists(namespace, table):
             raise TableNotFound(f"{namespace}.{table}")
         columns = self.spark.table(name).columns
+        if columns[-1] == DAY_COLUMN:
+            day_of = self.properties(namespace, table)[DAY_OF_PROPERTY]
+            df = df.withColumn(DAY_COLUMN, F.to_date(col_of(day_of)))
+            if writers is None:
+                df = df.hint("rebalance", DAY_COLUMN)
         out = enforce_not_null(select_by_name(df, columns), self.not_null_columns(namespace, table), name)
         if writers is not None:
             out = out.repartition(writers)
@@ -286,10 +347,13 @@ class FolderSource:
         key = (database, schema, table)
         if key not in self.paths:
             raise TableNotFound(".".join(key))
-        df = self.spark.read.parquet(self.paths[key])
+        df = self.rows(key)
         # Spark splits files by itself: one scan takes every row of all ranges.
         return df.where(" OR ".join(f"({p})" for p in predicates)) if predicates else df
 
+    def rows(self, key: tuple[str, str, str]) -> DataFrame:
+        return self.spark.read.parquet(self.paths[key])
+
     def profile(self, database: str, schema: str, table: str, column: str | None) -> tuple[int, object, object]:
         """Row count and the split column's bounds, in one aggregate."""
         df = self.read(database, schema, table)
@@ -330,7 +394,6 @@ class JdbcSource:
             return self.spark.read.jdbc(opts["url"], opts["dbtable"], predicates=list(predicates), properties=props)
         return self.spark.read.format("jdbc").options(**opts).load()
 
-
     def profile(self, database: str, schema: str, table: str, column: str | None) -> tuple[int, object, object]:
         """Row count and bounds computed by the database (one pushed-down query)."""
         ref = self.table_ref(database, schema, table)
@@ -342,7 +405,6 @@ class JdbcSource:
         r = self.spark.read.format("jdbc").options(url=self.url, query=q, **self.properties).load().first()
         return r[0], r[1], r[2]
 
-
     #: Catalog queries of a SQL Server-style source; each returns its table in the shape
     #: the catalog operators read (same column names as the metadata tables).
     CATALOG_QUERIES = {
