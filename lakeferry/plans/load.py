@@ -13,7 +13,7 @@ from lakeferry.functions.rules import writer_count
 from lakeferry.functions.types import AUDIT_COLUMN_TYPES, spark_type_of
 from lakeferry.operators.profile import col_of
 from lakeferry.operators.resume import orphan_rows
-from lakeferry.operators.schema import AUDIT_COLUMNS, NameCollision
+from lakeferry.operators.schema import AUDIT_COLUMNS, NameCollision, create_statement
 from lakeferry.session import checkpoint_dir
 from lakeferry.sources.stores import DAY_COLUMN
 
@@ -41,10 +41,11 @@ def target_fields(catalog_rows: Sequence[Row]):
     return fields
 
 
-def target_create(target, namespace: str, table: str, catalog_rows: Sequence[Row]) -> bool:
-    """Create the target database and table if absent; an existing table is left as
-    it is. A table without column rows fails and creates nothing."""
-    return target.create(namespace, table, target_fields(catalog_rows))
+def target_create(target, namespace: str, table: str, catalog_rows: Sequence[Row], day_of: str | None = None) -> bool:
+    """Create the target database and table if absent, split by the day of ``day_of`` if given;
+    an existing table is left as it is. A table without column rows fails and creates nothing."""
+    fields = target_fields(catalog_rows)
+    return target.create(namespace, table, fields, day_of=day_of, statement=create_statement(namespace, table, catalog_rows))
 
 
 def without_layout(df: DataFrame) -> DataFrame:

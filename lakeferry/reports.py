@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators import catalog, lakefiles, models, profile, reconcile, resume, runs, schema
+from lakeferry.operators import catalog, changes, lakefiles, models, profile, reconcile, resume, runs, schema
 from lakeferry.plans import verify
 from lakeferry.sources.estate import METADATA_TABLES, Estate
 
@@ -335,6 +335,12 @@ def changed_rows(spark, folder) -> DataFrame:
     return resume.changed_rows(e.ledger_lines, e.ledger_target, LEDGER_KEY, source_columns_of(e))
 
 
+def changed_rows_versions(spark, folder) -> DataFrame:
+    """Every differing target version of a ledger row beside the row itself."""
+    e = _e(spark, folder)
+    return changes.changed_versions(e.ledger_lines, e.ledger_target, LEDGER_KEY)
+
+
 def incremental_extract(spark, folder) -> DataFrame:
     """Ledger rows changed since the target's high-water mark; the change-time columns
     come from the source catalog."""
@@ -460,6 +466,16 @@ FROM j GROUP BY LineId
 HAVING {" OR ".join(f"bool_or(d_{c})" for c in LEDGER_COLUMNS)}
 """
 
+CHANGED_ROWS_VERSIONS_SQL = f"""
+WITH t AS (SELECT {_COLS}, count(*) AS copies FROM ledger_target GROUP BY ALL),
+j AS (SELECT l.LineId, t.copies,
+        list_filter([{", ".join(f"CASE WHEN l.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in LEDGER_COLUMNS)}], lambda x: x IS NOT NULL)
+          AS changed_columns,
+        {", ".join(f"l.{c} AS lake_{c}, t.{c} AS target_{c}" for c in LEDGER_COLUMNS[1:])}
+      FROM ledger_lines l JOIN t USING (LineId))
+SELECT * FROM j WHERE len(changed_columns) > 0
+"""
+
 INCREMENTAL_EXTRACT_SQL = """
 SELECT * FROM ledger_lines
 WHERE coalesce(ModifiedDate, CreatedAt) > (SELECT max(coalesce(ModifiedDate, CreatedAt)) FROM ledger_target)

@@ -181,6 +181,10 @@ class CatalogStore:
     def not_null_columns(self, namespace: str, table: str) -> list[str]:
         return json.loads(self.properties(namespace, table).get(NOT_NULL_PROPERTY, "[]"))
 
+    def day_column(self, namespace: str, table: str) -> str:
+        """The column whose day splits the table."""
+        return self.properties(namespace, table)[DAY_OF_PROPERTY]
+
     def check_owner(self, namespace: str, table: str, source: str) -> None:
         """Raise NameTaken if the table exists as the copy of another source table than ``source``."""
         if self.exists(namespace, table):
@@ -227,18 +231,24 @@ class CatalogStore:
         """Replace the rows of the given ``days`` with ``df``, whose rows all fall on them, in a
         table that is split by day. Files of other days aren't touched. ``df`` mustn't read the
         table itself, unless it is materialised."""
-        name, day_of = self.name(namespace, table), self.properties(namespace, table)[DAY_OF_PROPERTY]
+        name, day_of = self.name(namespace, table), self.day_column(namespace, table)
         columns = [c for c in self.spark.table(name).columns if c != DAY_COLUMN]
         out = enforce_not_null(select_by_name(df, columns), self.not_null_columns(namespace, table), name)
         out = out.withColumn(DAY_COLUMN, F.to_date(col_of(day_of)))
         written = {r[0] for r in out.select(DAY_COLUMN).distinct().collect()}  # one row per day
         if written - set(days):
             raise ValueError(f"rows of other days than those to replace: {sorted(map(str, written - set(days)))[:5]}")
-        out.hint("rebalance", DAY_COLUMN).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
-        emptied = [d for d in days if d not in written]
-        for k in range(0, len(emptied), 500):
-            parts = ", ".join(f"PARTITION ({DAY_COLUMN} = {'NULL' if d is None else f"DATE '{d}'"})" for d in emptied[k : k + 500])
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {parts}")
+        # Only a write to the table's folder takes the overwrite mode for itself; for inserts it is a
+        # setting of the session, which would also change what other jobs overwrite.
+        where = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+        w = out.hint("rebalance", DAY_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        w.partitionBy(DAY_COLUMN).format(self.file_format).save(where)
+        listed = {r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        new = [d for d in written if str(d) not in listed]
+        for action, between, some in (("ADD IF NOT EXISTS", " ", new), ("DROP IF EXISTS", ", ", [d for d in days if d not in written])):
+            for k in range(0, len(some), 500):
+                parts = [f"PARTITION ({DAY_COLUMN} = {'NULL' if d is None else f"DATE '{d}'"})" for d in some[k : k + 500]]
+                self.spark.sql(f"ALTER TABLE {name} {action} {between.join(parts)}")
 
     def create(
         self,
@@ -279,7 +289,7 @@ class CatalogStore:
             raise TableNotFound(f"{namespace}.{table}")
         columns = self.spark.table(name).columns
         if columns[-1] == DAY_COLUMN:
-            day_of = self.properties(namespace, table)[DAY_OF_PROPERTY]
+            day_of = self.day_column(namespace, table)
             df = df.withColumn(DAY_COLUMN, F.to_date(col_of(day_of)))
             if writers is None:
                 df = df.hint("rebalance", DAY_COLUMN)
