@@ -78,11 +78,12 @@ def split_count_col(rows: Column) -> Column:
     )
 
 
-def split_count(rows: int) -> int:
+def split_count(rows: int, most: int = 100) -> int:
+    """``split_count_col`` of one table, with another limit for the largest."""
     for limit, k in ((10_000, 2), (100_000, 4), (500_000, 12), (1_000_000, 16), (10_000_000, 20)):
         if rows < limit:
             return k
-    return min(rows // 500_000, 100)
+    return min(rows // 500_000, most)
 
 
 def batch_size_col(rows: Column) -> Column:

@@ -4,8 +4,8 @@
   catalog name is given). It serves as the lake (Parquet, replaced whole, optionally
   split into day partitions) and as a target when the analytical store is reached
   through a catalog. Tables keep their definition across truncation and overwrite.
-* :class:`JdbcStore` writes to and creates tables in a database over Spark's JDBC
-  data source; :class:`JdbcSource` reads whole tables, on one connection or one
+* :class:`JdbcStore` creates and loads tables in a database over JDBC, each row once even
+  if Spark runs a task twice; :class:`JdbcSource` reads whole tables, on one connection or one
   connection per range split.
 * :class:`FolderSource` reads source tables from Parquet files, one file per table; it
   accepts the same range splits, applied as one filtered scan per split.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime
 import json
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from lakeferry.functions.naming import qualified, quote_ident
 from lakeferry.operators.profile import col_of
+from lakeferry.session import checkpoint_dir
 
 #: Name of the derived partition column of day-partitioned lake tables. It is part of
 #: the layout only: readers drop it and it is never loaded into the target.
@@ -31,8 +33,6 @@ DAY_COLUMN = "staging_day"
 #: Table property listing the columns declared NOT NULL (catalog Parquet tables keep
 #: no nullability of their own, so loads check it).
 NOT_NULL_PROPERTY = "lakeferry.not_null"
-
-
 #: Table property with the exact name of the source table that a table was copied from.
 SOURCE_PROPERTY = "lakeferry.source"
 #: Table property naming the column whose day splits the table.
@@ -305,8 +305,13 @@ class CatalogStore:
         out.write.insertInto(name)
 
     def overwrite(self, df: DataFrame, namespace: str, table: str, writers: int | None = None) -> None:
-        """Replace the table's rows with ``df``, keeping its definition."""
+        """Replace the table's rows with ``df``, keeping its definition. If the table has rows,
+        the new ones are computed and checked before the old ones go, so that an input that can't
+        be read or breaks a rule leaves the table as it was."""
         out, name = self._prepared(df, namespace, table, writers)
+        if not self.spark.table(name).isEmpty():
+            checkpoint_dir(self.spark)
+            out = out.checkpoint()
         out.write.insertInto(name, overwrite=True)
 
     def truncate(self, namespace: str, table: str) -> None:
@@ -374,13 +379,16 @@ class FolderSource:
 
 
 class JdbcSource:
-    """Source tables read over JDBC. One connection per split when given predicates."""
+    """Source tables read over JDBC. Given predicates, a table is read in as many ranges, over
+    ``connections`` connections at most: each task reads several ranges in turn, so ranges can be
+    small, and quick to read again, however few connections the database allows."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str], fetch_size: int = 50_000):
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str], fetch_size: int = 50_000, connections: int = 50):
         self.spark = spark
         self.url = url
         self.properties = dict(properties)
         self.fetch_size = fetch_size
+        self.connections = connections
 
     def quote(self, name: str) -> str:
         return f"[{name.replace(']', ']]')}]"
@@ -400,10 +408,14 @@ class JdbcSource:
     def read(self, database: str, schema: str, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         opts = self.options(database, schema, table)
         if predicates:
-            props = {k: v for k, v in opts.items() if k not in ("url", "dbtable")}
-            return self.spark.read.jdbc(opts["url"], opts["dbtable"], predicates=list(predicates), properties=props)
+            return self.ranges(opts, predicates).coalesce(self.connections)
         return self.spark.read.format("jdbc").options(**opts).load()
 
+    def ranges(self, options: Mapping[str, str], predicates: Sequence[str]) -> DataFrame:
+        """A table with one partition per predicate."""
+        props = {k: v for k, v in options.items() if k not in ("url", "dbtable")}
+        return self.spark.read.jdbc(options["url"], options["dbtable"], predicates=list(predicates), properties=props)
+
     def profile(self, database: str, schema: str, table: str, column: str | None) -> tuple[int, object, object]:
         """Row count and bounds computed by the database (one pushed-down query)."""
         ref = self.table_ref(database, schema, table)
@@ -452,15 +464,28 @@ class JdbcSource:
         )
 
 
+#: Numbers the rows of one load in its side table.
+LOAD_ROW = "load_row"
+
+
 class JdbcStore:
-    """Target tables in a database reached over JDBC: batched inserts, truncating
-    overwrite that keeps the table definition, and create-if-absent."""
+    """Target tables in a database reached over JDBC.
+
+    Spark may run a write task twice, and a database keeps what both inserted. So every load goes
+    to a side table first, its rows numbered; one statement then moves each number once to the
+    target. Replacing a table fills a second one and swaps their names, so readers always see
+    either the old rows or all new ones.
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str], batch_size: int = 500_000):
+    ``swap`` is the database's statement for swapping two tables' names.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str], batch_size: int = 500_000,
+                 swap: str = "ALTER TABLE {table} SWAP WITH {other}"):
         self.spark = spark
         self.url = url
         self.properties = dict(properties)
         self.batch_size = batch_size
+        self.swap = swap
 
     def name(self, namespace: str, table: str) -> str:
         return qualified(namespace, table)
@@ -471,56 +496,82 @@ class JdbcStore:
         " FROM information_schema.tables"
     )
 
+    def query(self, sql: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, query=sql, preferTimestampNTZ="true", **self.properties).load()
+
+    def execute(self, *statements: str) -> None:
+        """Run statements one after another on one connection."""
+        jvm = self.spark.sparkContext._jvm
+        options = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            options.setProperty(key, value)
+        if driver := self.properties.get("driver"):
+            # A driver that came with the session's packages is known to this class loader only.
+            loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+            connection = loader.loadClass(driver).getDeclaredConstructor().newInstance().connect(self.url, options)
+        else:
+            connection = jvm.java.sql.DriverManager.getConnection(self.url, options)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
     def read(self, namespace: str, table: str) -> DataFrame:
-        return (
-            self.spark.read.format("jdbc")
-            .options(url=self.url, dbtable=self.name(namespace, table), preferTimestampNTZ="true", **self.properties)
-            .load()
-        )
+        return self.query(f"SELECT * FROM {self.name(namespace, table)}")
 
     def catalog_tables(self) -> DataFrame:
         """Every table and view the target lists, with its statistics row count."""
-        return (
-            self.spark.read.format("jdbc")
-            .options(url=self.url, query=self.TABLES_QUERY, preferTimestampNTZ="true", **self.properties)
-            .load()
-        )
+        return self.query(self.TABLES_QUERY)
 
     def count(self, namespace: str, table: str) -> int:
-        q = f"SELECT COUNT(*) AS n FROM {self.name(namespace, table)}"
-        return self.spark.read.format("jdbc").options(url=self.url, query=q, **self.properties).load().first()[0]
-
-    def _write(self, df: DataFrame, namespace: str, table: str, mode: str, writers: int | None, **extra) -> None:
-        out = df.repartition(writers) if writers is not None else df
-        (
-            out.write.format("jdbc")
-            .options(
-                url=self.url,
-                dbtable=self.name(namespace, table),
-                batchsize=str(self.batch_size),
-                isolationLevel="NONE",
-                **self.properties,
-                **extra,
-            )
-            .mode(mode)
-            .save()
-        )
-
-    def append(self, df: DataFrame, namespace: str, table: str, writers: int | None = None) -> None:
-        self._write(df, namespace, table, "append", writers)
-
-    def overwrite(self, df: DataFrame, namespace: str, table: str, writers: int | None = None) -> None:
-        self._write(df, namespace, table, "overwrite", writers, truncate="true")
+        return self.query(f"SELECT COUNT(*) AS n FROM {self.name(namespace, table)}").first()[0]
+
+    def write_rows(self, df: DataFrame, namespace: str, table: str, batch_size: int | None) -> None:
+        """Insert rows in batches; Spark creates the table."""
+        options = {"url": self.url, "dbtable": self.name(namespace, table), "batchsize": str(batch_size or self.batch_size), "isolationLevel": "NONE"}
+        df.write.format("jdbc").options(**options, **self.properties).mode("append").save()
+
+    def append(self, df: DataFrame, namespace: str, table: str, writers: int | None = None, batch_size: int | None = None) -> None:
+        """Add the rows of ``df``, each exactly once, with ``writers`` connections at a time if
+        given. The target is untouched until all rows are in the side table."""
+        side, columns = f"{table}__load_{uuid.uuid4().hex[:8]}", ", ".join(map(quote_ident, df.columns))
+        dealt = df.repartition(writers) if writers is not None else df
+        # Stored before they are written: a task that runs again finds the same rows and numbers.
+        checkpoint_dir(self.spark)
+        rows = dealt.withColumn(LOAD_ROW, F.monotonically_increasing_id()).checkpoint()
+        expected, source = rows.count(), self.name(namespace, side)
+        if not expected:
+            return
+        try:
+            self.write_rows(rows, namespace, side, batch_size)
+            arrived = self.query(f"SELECT COUNT(DISTINCT {LOAD_ROW}) AS n FROM {source}").first()[0]
+            if arrived != expected:
+                raise RuntimeError(f"{arrived} of {expected} rows arrived; {namespace}.{table} is unchanged")
+            once = f"SELECT *, ROW_NUMBER() OVER (PARTITION BY {LOAD_ROW} ORDER BY {LOAD_ROW}) AS load_copy FROM {source}"
+            self.execute(f"INSERT INTO {self.name(namespace, table)} ({columns}) SELECT {columns} FROM ({once}) AS loaded WHERE load_copy = 1")
+        finally:
+            self.execute(f"DROP TABLE IF EXISTS {source}")
+
+    def overwrite(self, df: DataFrame, namespace: str, table: str, writers: int | None = None, batch_size: int | None = None) -> None:
+        """Replace the table's rows, keeping its definition. A load that fails leaves the old rows."""
+        new = f"{table}__new_{uuid.uuid4().hex[:8]}"
+        self.execute(f"CREATE TABLE {self.name(namespace, new)} LIKE {self.name(namespace, table)}")
+        try:
+            self.append(df, namespace, new, writers, batch_size)
+            self.execute(self.swap.format(table=self.name(namespace, table), other=quote_ident(new)))
+        finally:
+            self.execute(f"DROP TABLE {self.name(namespace, new)}")
 
     def truncate(self, namespace: str, table: str) -> None:
-        self.overwrite(self.read(namespace, table).limit(0), namespace, table)
-
-    def create(self, namespace: str, table: str, fields, properties=None, table_options: str = "") -> bool:
-        """Create the table if absent: an empty write in ``ignore`` mode whose schema
-        carries the nullability, with the vendor clauses in ``createTableOptions``."""
-        schema = T.StructType([T.StructField(n, t, nullable) for n, t, nullable in fields])
-        empty = self.spark.createDataFrame([], schema)
-        self._write(empty, namespace, table, "ignore", None, createTableOptions=table_options)
+        self.execute(f"TRUNCATE TABLE {self.name(namespace, table)}")
+
+    def create(self, namespace: str, table: str, fields, properties=None, day_of: str | None = None, statement: str | None = None) -> bool:
+        """Create the database and the table if absent, by the generated ``statement``. How the
+        table is split is the statement's affair, so ``day_of`` isn't used."""
+        if not fields or statement is None:
+            raise ValueError(f"{namespace}.{table} needs columns and a statement that creates it")
+        self.execute(f"CREATE DATABASE IF NOT EXISTS {quote_ident(namespace)}", statement)
         return True
 
 
