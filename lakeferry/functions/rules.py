@@ -108,6 +108,14 @@ def writer_count(partitions: int, caller: int | None = None, configured: int = 5
     return max(4, min(partitions, 32))
 
 
+def load_sizes(rows: int) -> tuple[int, int]:
+    """Writers and batch size of one table's load, by the rules of ``load_writers_col`` and
+    ``batch_size_col``."""
+    if rows < 100_000:
+        return 1, 2000
+    return (2, 5000) if rows <= 1_000_000 else (4, 10_000)
+
+
 def bounded_writers(rows: int, most: int = 50, rows_per_writer: int = 1_000_000) -> int:
     """Concurrent writers in proportion to a load's rows, ``most`` at most."""
     return max(1, min(most, -(-rows // rows_per_writer)))

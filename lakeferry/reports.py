@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators import catalog, changes, lakefiles, models, profile, reconcile, resume, runs, schema
+from lakeferry.operators import catalog, cells, changes, lakefiles, models, profile, reconcile, resume, runs, schema
 from lakeferry.plans import verify
 from lakeferry.sources.estate import METADATA_TABLES, Estate
 
@@ -341,6 +341,16 @@ def changed_rows_versions(spark, folder) -> DataFrame:
     return changes.changed_versions(e.ledger_lines, e.ledger_target, LEDGER_KEY)
 
 
+def find_resume_keys(spark, folder) -> DataFrame:
+    """A column of every source table that identifies its rows."""
+    e = _e(spark, folder)
+    ledger = e.src_objects.where("database_name = 'CoreLedger' and schema_name = 'dbo' and table_name = 'LedgerLines'").first()
+    rows = e.src_rows.select("object_id", "cells")
+    if ledger is not None:
+        rows = rows.where(F.col("object_id") != ledger["object_id"]).unionByName(cells.cells_of(e.ledger_lines, ledger["object_id"]))
+    return cells.find_resume_keys(e.src_objects, e.src_columns, e.src_key_columns, rows)
+
+
 def incremental_extract(spark, folder) -> DataFrame:
     """Ledger rows changed since the target's high-water mark; the change-time columns
     come from the source catalog."""

@@ -298,13 +298,14 @@ class CatalogStore:
             out = out.repartition(writers)
         return out, name
 
-    def append(self, df: DataFrame, namespace: str, table: str, writers: int | None = None) -> None:
+    def append(self, df: DataFrame, namespace: str, table: str, writers: int | None = None, batch_size: int | None = None) -> None:
         """Insert ``df`` (columns matched by name, without case) into the table, with
-        exactly ``writers`` concurrent writers when given."""
+        exactly ``writers`` concurrent writers when given. Files have no batches, so
+        ``batch_size`` isn't used here."""
         out, name = self._prepared(df, namespace, table, writers)
         out.write.insertInto(name)
 
-    def overwrite(self, df: DataFrame, namespace: str, table: str, writers: int | None = None) -> None:
+    def overwrite(self, df: DataFrame, namespace: str, table: str, writers: int | None = None, batch_size: int | None = None) -> None:
         """Replace the table's rows with ``df``, keeping its definition. If the table has rows,
         the new ones are computed and checked before the old ones go, so that an input that can't
         be read or breaks a rule leaves the table as it was."""
