@@ -21,8 +21,9 @@ from lakeferry.llm.common import bound, stored
 WINDOW = 13
 AGREE = 0.8
 #: Word positions that count, for items of so many words or more. Wherever the words stand that
-#: ``AGREE`` lets differ, one of an item's seeds looks at none of them.
-MASKS = {13: ("11011011", "11100111", "11010011"), 6: ("1111", "11011"), 3: ("111", "1101"), 2: ("11",), 1: ("1",)}
+#: ``AGREE`` lets differ, one of an item's seeds looks at none of them. Shorter items aren't sought:
+#: a few common words stand in many clean texts. ``short_items`` lists them.
+MASKS = {13: ("11011011", "11100111", "11010011"), 6: ("1111", "11011")}
 #: Seeds of the benchmark are sent to every task up to this many; more are joined by shuffle.
 SENT_SEEDS = 500_000
 
@@ -59,12 +60,18 @@ def best_window(item: Column, tokens: Column, shift: Column) -> Column:
     return bound(agrees, windows) / length
 
 
+def short_items(benchmark: DataFrame, item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Items with fewer words than are sought, null and empty texts included: ``item`` and ``n_words``."""
+    return benchmark.select(F.col(item).alias("item"), F.size(words(F.col(item_text))).alias("n_words")).where(F.col("n_words") < min(MASKS))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Texts that hold a passage of the benchmark.
 
     Returns one row per such text, not per document: ``digest`` (see ``digest``), the sorted
-    ``items`` and ``agreement``, the largest share of agreeing words in a window. Items
-    without a word are never found; null texts hold nothing.
+    ``items`` and ``agreement``, the largest share of agreeing words in a window. The items of
+    ``short_items`` are never found; null texts hold nothing; an empty table on either side gives
+    no rows.
     """
     texts = docs.select(digest(F.col(text)).alias("digest"), F.col(text).alias("text")).where("text is not null")
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))

@@ -127,10 +127,20 @@ def test_one_more_character_leaves_a_text_without_spaces_alike(spark):
 
 
 def test_leaks_are_found_wherever_the_allowed_words_differ(spark):
-    items, rows = {n: [f"{w}{n}" for w in made_up(n, n)] for n in range(1, 14)}, []
+    items, rows = {n: [f"{w}{n}" for w in made_up(n, n)] for n in range(6, 14)}, []
     for n, item in items.items():
         for places in itertools.combinations(range(n), n // 5):
             rows.append((n, " ".join(["before", *["other" if k in places else w for k, w in enumerate(item)], "after"])))
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
     found = decontaminate.mark(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert len(found) == len(rows) and all(r["items"] == [r["doc_id"]] for r in found)
+
+
+def test_very_short_items_are_listed_and_not_sought(spark):
+    """A common word in the benchmark must not mark every text."""
+    benchmark = spark.createDataFrame([(1, "The"), (2, None), (3, "one two three four five"), (4, "one two three four five six")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "The end"), (2, "so one two three four five six."), (3, "one two three four five")], "doc_id long, text string")
+    assert sorted(map(tuple, decontaminate.short_items(benchmark).collect())) == [(1, 1), (2, 0), (3, 5)]
+    found = {r["doc_id"]: r["items"] for r in decontaminate.mark(docs, benchmark).collect()}
+    assert found == {1: None, 2: [4], 3: [4]}
+    assert decontaminate.mark(docs, benchmark.limit(0)).where("leaked").count() == decontaminate.mark(docs.limit(0), benchmark).count() == 0
