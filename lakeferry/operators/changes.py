@@ -42,6 +42,19 @@ def row_digest(columns: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("b"), *values).alias("b"))
 
 
+def day_digests(df: DataFrame, columns: Sequence[str], day: Column) -> DataFrame:
+    """``day``, its ``rows`` and a digest of them that ignores their order but not their number."""
+    hashed = df.select(day.alias("day"), row_digest(columns).alias("d"))
+    total = lambda name: F.sum(F.col(f"d.{name}").cast("decimal(20,0)"))
+    return hashed.groupBy("day").agg(F.count("*").alias("rows"), F.struct(total("a"), total("b")).alias("digest"))
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables with equal columns hold the same rows, each as often."""
+    whole = F.lit(None).cast("date")
+    return day_digests(one, one.columns, whole).collect() == day_digests(other, one.columns, whole).collect()
+
+
 def latest_changes(feed: Feed, columns: Sequence[str]) -> DataFrame:
     """The deciding change of every key: ``columns`` and ``__deleted``. Older changes of a key
     drop out before the shuffle, however many it has."""

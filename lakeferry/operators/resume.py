@@ -216,8 +216,12 @@ def change_time(df: DataFrame, created: Sequence[str], modified: Sequence[str])
 
 
 def incremental_rows(lake: DataFrame, target: DataFrame, created: Sequence[str], modified: Sequence[str]) -> DataFrame:
-    """Lake rows changed after the target's high-water mark (the greatest change time
-    in the target). The mark is a scalar subquery; an empty target takes every row."""
-    mark = target.agg(F.max(change_time(target, created, modified))).scalar()
-    c = change_time(lake, created, modified)
-    return lake.where((c > mark) | mark.isNull())
+    """Lake rows changed after the target's high-water mark (the greatest change time in the
+    target); an empty target takes every row. The mark is fetched first, so that the source can
+    leave out rows none of whose times is later."""
+    mark = target.agg(F.max(change_time(target, created, modified)).cast("string")).first()[0]
+    if mark is None:
+        return lake
+    times = list(created) + list(modified)
+    after = lambda time, name: time > F.lit(mark).cast(lake.schema[name].dataType)
+    return lake.where(reduce(Column.__or__, [after(col_of(c), c) for c in times]) & after(change_time(lake, created, modified), times[0]))

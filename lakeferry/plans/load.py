@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeferry.functions.rules import writer_count
+from lakeferry.functions.rules import bounded_writers, writer_count
 from lakeferry.functions.types import AUDIT_COLUMN_TYPES, spark_type_of
+from lakeferry.operators.changes import same_rows
 from lakeferry.operators.profile import col_of
 from lakeferry.operators.resume import orphan_rows
 from lakeferry.operators.schema import AUDIT_COLUMNS, NameCollision, create_statement
@@ -81,29 +82,32 @@ def throttled_load(
     df: DataFrame, target, namespace: str, table: str, writers: int | None = None, configured: int = 50
 ) -> int:
     """Append with exactly ``w`` concurrent writers by the writer rule; returns ``w``."""
-    w = writer_count(df.rdd.getNumPartitions(), writers, configured)
+    # Counting partitions runs the input's shuffles, so only where the rule asks for them.
+    needed = writers is None and configured <= 0
+    w = writer_count(df.rdd.getNumPartitions() if needed else 0, writers, configured)
     target.append(without_layout(df), namespace, table, writers=w)
     return w
 
 
-def truncate_reload(lake_df: DataFrame, target, namespace: str, table: str, writers: int = 2) -> LoadReport:
+def truncate_reload(lake_df: DataFrame, target, namespace: str, table: str, writers: int | None = None) -> LoadReport:
     """Resolve and count the lake input first (an unreadable input leaves the target
-    untouched), then replace the target's rows keeping its definition, then verify."""
+    untouched), then replace the target's rows keeping its definition, then verify. Unless
+    given, there is a writer for every million rows."""
     src = without_layout(lake_df)
     n = src.count()
-    target.overwrite(src, namespace, table, writers=writers)
+    target.overwrite(src, namespace, table, writers=writers or bounded_writers(n))
     after = target.count(namespace, table)
     return LoadReport(table, None, n, after, after == n, "TRUNCATE_RELOAD")
 
 
-def append_verified(df: DataFrame, target, namespace: str, table: str, writers: int = 1) -> LoadReport:
-    """Plain append with ``writers`` writers; passes when the target grew by exactly the
+def append_verified(df: DataFrame, target, namespace: str, table: str, writers: int | None = None) -> LoadReport:
+    """Plain append with ``writers`` writers, or one for every million rows; passes when the target grew by exactly the
     input's row count (an empty input passes)."""
     src = without_layout(df)
     before = target.count(namespace, table)
     n = src.count()
     if n:
-        target.append(src, namespace, table, writers=writers)
+        target.append(src, namespace, table, writers=writers or bounded_writers(n))
     after = target.count(namespace, table)
     return LoadReport(table, before, n, after, after == before + n, "APPEND")
 
@@ -112,7 +116,7 @@ def merge_rows(lake_df: DataFrame, target, namespace: str, table: str, key: str)
     """Upsert by key: every lake key ends with exactly its lake row; target rows whose
     key the lake lacks stay, each copy. When the target already holds exactly the lake's
     rows for the lake's keys (a rerun), nothing is rewritten; otherwise the merged table
-    is materialised and written back keeping the definition. Either way the result is
+    replaces the old one keeping the definition. Either way the result is
     checked for one row per lake key. A key that repeats in the lake is an error, raised
     before anything is written."""
     lake = without_layout(lake_df)
@@ -123,10 +127,9 @@ def merge_rows(lake_df: DataFrame, target, namespace: str, table: str, key: str)
     lake_rows = lake.select(*[col_of(c) for c in current.columns])
     lake_keys = lake.select(col_of(key).alias("_lake_key")).distinct()
     keyed = current.join(lake_keys, col_of(key).eqNullSafe(F.col("_lake_key")), "left_semi")
-    in_sync = keyed.exceptAll(lake_rows).isEmpty() and lake_rows.exceptAll(keyed).isEmpty()
-    if not in_sync:
-        kept = orphan_rows(lake, current, key)
-        merged = materialise(kept.unionByName(lake_rows))
+    if not same_rows(keyed, lake_rows):
+        # The target stores what it can't read while it is written.
+        merged = lake_rows if current.isEmpty() else orphan_rows(lake, current, key).unionByName(lake_rows)
         target.overwrite(merged, namespace, table)
     after = target.read(namespace, table)
     per_key = after.join(lake_keys, col_of(key).eqNullSafe(F.col("_lake_key")), "left_semi").groupBy(col_of(key)).count()

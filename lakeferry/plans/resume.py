@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from lakeferry.functions.rules import resume_action, writer_count
+from lakeferry.functions.rules import bounded_writers, resume_action
 from lakeferry.operators.resume import missing_rows_null_safe
 from lakeferry.plans.load import materialise, truncate_reload, without_layout
 
@@ -47,18 +47,20 @@ def resume_load(
     t = target.count(namespace, table)
     action = resume_action(n, t)
     if truncate:
-        rep = truncate_reload(lake, target, namespace, table, writers=writers or 2)
+        rep = truncate_reload(lake, target, namespace, table, writers=writers)
         return ResumeReport(table, "TRUNCATE_RELOAD", n, t, n, rep.after, rep.passed)
     if action == "OVERLOADED":
         return ResumeReport(table, action, n, t, 0, t, False, refused=True)
     appended = 0
-    if action in ("FULL_LOAD", "RESUME"):
-        todo = lake if action == "FULL_LOAD" else missing_rows_null_safe(lake, target.read(namespace, table), keys)
-        todo = materialise(todo)
+    if action == "FULL_LOAD":
+        # Nothing of the target is read, so the rows can be written straight from the lake.
+        target.append(lake, namespace, table, writers=bounded_writers(n) if writers is None else writers)
+        appended = n
+    elif action == "RESUME":
+        todo = materialise(missing_rows_null_safe(lake, target.read(namespace, table), keys))
         appended = todo.count()
         if appended:
-            w = writer_count(todo.rdd.getNumPartitions(), writers, configured=0)
-            target.append(todo, namespace, table, writers=w)
+            target.append(todo, namespace, table, writers=bounded_writers(appended) if writers is None else writers)
     after = target.count(namespace, table)
     return ResumeReport(table, action, n, t, appended, after, after == n)
 

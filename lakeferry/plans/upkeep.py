@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.changes import Feed, effective_changes, latest_changes, row_digest
+from lakeferry.operators.changes import Feed, day_digests, effective_changes, latest_changes
 from lakeferry.operators.profile import col_of
 from lakeferry.operators.schema import AUDIT_COLUMNS, audit_columns
 from lakeferry.plans.load import materialise
@@ -64,13 +64,6 @@ def apply_change_feed(lake: CatalogStore, namespace: str, table: str, feed: Feed
     return FeedReport(changed, len(days), set_aside)
 
 
-def day_digests(df: DataFrame, columns: Sequence[str], day: Column) -> DataFrame:
-    """``day``, its ``rows`` and a digest of them that ignores their order but not their number."""
-    hashed = df.select(day.alias("day"), row_digest(columns).alias("d"))
-    total = lambda name: F.sum(F.col(f"d.{name}").cast("decimal(20,0)"))
-    return hashed.groupBy("day").agg(F.count("*").alias("rows"), F.struct(total("a"), total("b")).alias("digest"))
-
-
 def damaged_days(lake: DataFrame, target: DataFrame, day_of: str) -> DataFrame:
     """Days on which the two tables hold different rows, as bags over the lake's columns (audit
     columns excluded): ``day``, ``lake_rows`` and ``target_rows``."""

@@ -27,8 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Cluster sessions name a folder every executor can reach; it is used for reliable
-    checkpoints and for materialised intermediate tables. Only when the session names
-    none (a local test session) is a fresh local folder set.
+    checkpoints and for materialised intermediate tables. Only a local session that names
+    none gets a fresh local folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-checkpoints-"))
     return sc.getCheckpointDir()

@@ -1,10 +1,13 @@
 """Conforming ledger data to the mapped target types, checked value by value with
 DuckDB over the same file."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 
 from lakeferry import reports
-from lakeferry.operators.schema import MAPPED_COLUMNS_SQL
+from lakeferry.operators.schema import MAPPED_COLUMNS_SQL, conform_table
 from tests.compare import duck
 
 
@@ -44,3 +47,12 @@ def test_conform_violations_match_value_checks(spark, folder_name, sf001):
     for column, ttype, nullable in cat:
         assert got[column] == (ttype, *expected_violations(con, column, ttype, nullable)), column
     assert any(v[1] for v in got.values())
+
+
+def test_values_are_cast_to_the_mapped_types(spark):
+    """What can't be cast becomes null; columns that the catalog doesn't know stay as they are."""
+    catalog = [{"column_name": n, "target_type": t, "is_nullable": "YES"} for n, t in (("Id", "BIGINT"), ("Price", "DECIMAL(6,2)"), ("At", "DATETIME"), ("On", "BOOLEAN"), ("Name", "VARCHAR(9)"))]
+    rows = [("12", "3.456", "2024-02-03 04:05:06", "1", 7, "x"), ("1x", "99999", "never", "perhaps", None, None)]
+    found = conform_table(spark.createDataFrame(rows, "id string, price string, at string, on string, name int, other string"), catalog)
+    assert [f.dataType.simpleString() for f in found.schema] == ["bigint", "decimal(6,2)", "timestamp_ntz", "boolean", "string", "string"]
+    assert list(map(tuple, found.collect())) == [(12, Decimal("3.46"), datetime(2024, 2, 3, 4, 5, 6), True, "7", "x"), (None,) * 6]

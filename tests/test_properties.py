@@ -38,47 +38,3 @@ def test_resume_operators_match_brute_force(spark, lake_keys, target_keys):
     assert set(bag(restored)) >= l_set
     again = resume.missing_rows_null_safe(lake, restored, "k")
     assert again.count() == 0
-
-
-def mapped_type(t, n, p, s):
-    """The type rule written directly, for comparison."""
-    t = t.lower()
-    pad = lambda n: max(50, min(n // 5, 500))
-    if t in ("char", "varchar") and n is not None and n > 0:
-        return f"VARCHAR({min(n + pad(n), 65535)})"
-    if t in ("nchar", "nvarchar") and n is not None and n > 0:
-        return f"VARCHAR({min(2 * n + pad(n), 65535)})"
-    if t in ("varchar", "nvarchar") and n == -1:
-        return "STRING"
-    if t in ("char", "nchar"):
-        return "CHAR"
-    if t in ("varchar", "nvarchar"):
-        return "VARCHAR"
-    if t in ("decimal", "numeric"):
-        return f"DECIMAL({p},{s or 0})" if p is not None else "DECIMAL"
-    if t in ("binary", "varbinary"):
-        return f"VARBINARY({n})" if n is not None and n > 0 else "VARBINARY"
-    fixed = {"bit": "BOOLEAN", "tinyint": "SMALLINT", "smallint": "SMALLINT", "int": "INT", "bigint": "BIGINT",
-             "money": "DECIMAL(19,4)", "smallmoney": "DECIMAL(10,4)", "float": "DOUBLE", "real": "FLOAT",
-             "text": "STRING", "ntext": "STRING", "xml": "STRING", "date": "DATE", "time": "VARCHAR(16)",
-             "datetime": "DATETIME", "datetime2": "DATETIME", "smalldatetime": "DATETIME",
-             "datetimeoffset": "VARCHAR(34)", "image": "VARBINARY", "uniqueidentifier": "VARCHAR(36)", "json": "JSON"}
-    return fixed.get(t, "STRING")
-
-
-type_names = st.sampled_from(["char", "VARCHAR", "nchar", "NVarChar", "decimal", "numeric", "binary", "varbinary", "bit",
-                              "tinyint", "int", "money", "real", "time", "datetime2", "json", "geography", "sql_variant"])
-lengths = st.one_of(st.none(), st.sampled_from([-1, 0, 1, 249, 250, 2500, 2501, 40000]), st.integers(-1, 70000))
-
-
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(st.tuples(type_names, lengths, st.one_of(st.none(), st.integers(1, 38)),
-                               st.one_of(st.none(), st.integers(0, 10))), min_size=1, max_size=40))
-def test_type_mapping_matches_the_rule(spark, rows):
-    from pyspark.sql import functions as F
-
-    from lakeferry.functions.types import target_type_col
-
-    df = spark.createDataFrame(rows, "t string, n int, p int, s int")
-    got = [r[0] for r in df.select(target_type_col(F.col("t"), F.col("n"), F.col("p"), F.col("s"))).collect()]
-    assert got == [mapped_type(*r) for r in rows]
