@@ -12,8 +12,10 @@ Large groups aren't compared pair by pair. Every list is led by the class with t
 values of its own, which stands nearest to the middle of a group, and the others are compared
 with it. Classes that are then still in different groups meet in lists of their full sets:
 there, without a sketch's error, a text that differs too much from all others is in no list.
-They are compared with one class per list first, and then with all that are still in other
-groups, so no link is lost.
+They are compared with one class per list first. Those that are still in other groups than
+classes beside them are described by their differences from a common leader. Two sets that
+aren't linked with the leader themselves, or only one of them, can only be linked if they share
+enough of these differences, so they meet in lists of shared differences, and no link is lost.
 """
 
 from __future__ import annotations
@@ -136,9 +138,9 @@ def full_lists(classes: DataFrame) -> DataFrame:
     banded = banded.withColumn("other", F.explode(F.sequence(F.col("band") - BANDS, F.col("band") + BANDS)))
     smallest = F.greatest(F.col("n") * PERCENT / 100, F.pow(F.lit(step), F.col("other")))
     overlap = F.ceil((F.col("n") + smallest) * PERCENT / (100 + PERCENT) - 1e-6)
-    alone = F.col("n") - F.size("shared")
-    rarest = F.slice("shared", F.lit(1), F.greatest(F.col("n") - overlap + 1 - alone, F.lit(0)).cast("int"))
-    return banded.select("same", "n", "group", "band", "other", F.explode(rarest.getField("value")).alias("value"))
+    banded = banded.withColumn("alone", F.col("n") - F.size("shared"))
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.col("n") - overlap + 1 - F.col("alone"), F.lit(0)).cast("int"))
+    return banded.select("same", "n", "group", "alone", "band", "other", F.explode(rarest.getField("value")).alias("value"))
 
 
 def estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -169,21 +171,78 @@ def with_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("same", "text").mapInArrow(add, "same long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """The pairs that are linked by their full shingle sets."""
+def with_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The pairs ``a`` and ``b`` with ``text_a`` and ``text_b``."""
     texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct(), classes, docs, text)
     own = lambda name: texts.select(F.col("same").alias(name), F.col("text").alias(f"text_{name}"))
+    return pairs.select("a", "b").join(own("a"), "a").join(own("b"), "b")
+
+
+def set_pairs(frame: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Runs of rows from ``with_texts``, each with the shingle sets of its pairs."""
+    for run in batches([frame], "text_a", 500_000):
+        yield run, list(zip(*(shingle_sets(run.column(c).to_pylist()) for c in ("text_a", "text_b")), strict=True))
+
+
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The pairs that are linked by their full shingle sets."""
 
     def check(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for run in batches([frame], "text_a", 500_000):
+            for run, sets in set_pairs(frame):
                 linked = []
-                for a, b in zip(*(shingle_sets(run.column(c).to_pylist()) for c in ("text_a", "text_b")), strict=True):
+                for a, b in sets:
                     shared = len(np.intersect1d(a, b, assume_unique=True))
                     linked.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
                 yield run.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return stored(pairs.select("a", "b").join(own("a"), "a").join(own("b"), "b").mapInArrow(check, "a long, b long"), "near-links")
+    return stored(with_texts(pairs, classes, docs, text).mapInArrow(check, "a long, b long"), "near-links")
+
+
+def differences(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """How each class ``a`` differs from its leader ``b``: the shingles that only one of them has
+    (``apart``), their ``weight`` (100 for one that the class lacks, PERCENT for one of its own)
+    and by how much it is ``over`` the weight of a linked class.
+
+    Two classes of one leader are linked if and only if the weights of both, less 100 + PERCENT for every
+    difference that they share, aren't over it."""
+
+    def compare(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in frames:
+            for run, sets in set_pairs(frame):
+                apart = [np.setxor1d(a, b, assume_unique=True).view(np.int64) for a, b in sets]
+                shared = [(len(a) + len(b) - len(d)) // 2 for (a, b), d in zip(sets, apart, strict=True)]
+                weight = [100 * (len(b) - s) + PERCENT * (len(a) - s) for (a, b), s in zip(sets, shared, strict=True)]
+                over = [w - (100 - PERCENT) * len(b) for (_, b), w in zip(sets, weight, strict=True)]
+                yield pa.RecordBatch.from_arrays([run.column("a"), run.column("b"), pa.array(weight, pa.int64()), pa.array(over, pa.int64()), pa.array(apart, pa.list_(pa.int64()))], ["a", "b", "weight", "over", "apart"])
+
+    return stored(with_texts(pairs, classes, docs, text).mapInArrow(compare, "a long, b long, weight long, over long, apart array<long>"), "near-differences")
+
+
+def sharing_pairs(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of classes in different ``groups`` that may share enough of their
+    ``differences`` from one leader to be linked.
+
+    One of them isn't linked with the leader. The other must then share more than its weight
+    allows, and so must differ from the leader in the same way: copies with changes of their own
+    are in no list, however many there are."""
+    gain = 100 + PERCENT
+    values = rows.select("a", "b", "weight", "over", F.explode("apart").alias("value"))
+    common = values.groupBy("b", "value").agg(F.count("*").alias("held")).where("held > 1")
+    shared = values.join(common, ["b", "value"]).groupBy("a", "b", "weight", "over").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("shared"))
+    group = lambda name: groups.select(F.col("same").alias(name), F.col("group").alias(f"group_{name}"))
+    shared = stored(shared.join(group("a"), "a").join(group("b"), "b"), "near-shared")
+
+    def listed(some: DataFrame, least: Column, names: dict[str, str]) -> DataFrame:
+        rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - least + 1, F.lit(0)).cast("int"))
+        kept = [F.col(old).alias(new) for old, new in names.items()]
+        return some.select("b", *kept, F.size("shared").alias(f"most_{names['a']}"), F.explode(rarest.getField("value")).alias("value"))
+
+    outside = listed(shared.where("over > 0 and group_a != group_b"), F.greatest(F.ceil(F.col("over") / 100), F.lit(1)), {"a": "x", "over": "over", "group_a": "group_x"})
+    others = listed(shared, F.floor(F.col("weight") / gain) + 1, {"a": "y", "weight": "weight", "group_a": "group_y"})
+    enough = F.col("over") + F.col("weight") <= gain * F.least("most_x", "most_y")
+    met = outside.join(others, ["b", "value"]).where((F.col("group_x") != F.col("group_y")) & enough)
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -241,6 +300,15 @@ def met_pairs(lists: DataFrame, others: DataFrame, fits: Column) -> DataFrame:
     return near.select(F.col("same").alias("a"), "b").distinct()
 
 
+def led_classes(lists: DataFrame) -> DataFrame:
+    """Each class (``a``) with the leaders (``b``) of its full lists that hold several groups."""
+    key = [F.col("value"), F.least("band", "other").alias("low"), F.greatest("band", "other").alias("high")]
+    lists = lists.select(*key, "same", "group", "alone")
+    leaders = lists.groupBy("value", "low", "high").agg(F.min(F.struct("alone", "same")).alias("lead"), F.min("group").alias("first"), F.max("group").alias("last"))
+    leaders = leaders.where("first < last").select("value", "low", "high", F.col("lead.same").alias("b"))
+    return lists.join(leaders, ["value", "low", "high"]).where("same != b").select(F.col("same").alias("a"), "b").distinct()
+
+
 def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     key that is reachable over links, itself included) and ``kept`` (whether that is its own).
@@ -266,7 +334,9 @@ def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     full = stored(full_lists(sets), "near-full-lists")
     links = links.unionByName(nearest(met_pairs(full, one_of_each_list(full), fits)))
     full = stored(regrouped(full.drop("group"), components(links)), "near-full-lists")
-    likely = estimated(met_pairs(full, full, fits).where("a < b"), classes)
+    apart = differences(stored(led_classes(full), "near-led"), classes, docs, text)
+    likely = estimated(sharing_pairs(apart, full.select("same", "group").distinct()), classes)
+    links = links.unionByName(apart.where("over <= 0").select("a", "b"))
     links = links.unionByName(confirmed(stored(likely, "near-likely"), classes, docs, text))
     groups = components(links)
 

@@ -28,23 +28,51 @@ def texts():
     return [*found, None, "", " \n", "One two", "one TWO", "one", found[0], found[0].upper()]
 
 
-def test_groups_equal_brute_force(spark, texts):
-    docs = spark.createDataFrame([(100 - i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, same string")
+def brute_force(texts: dict[int, str | None]) -> set[tuple]:
+    """The rows of ``group_documents``, from a comparison of all pairs."""
     sets = {}
-    for i, text in enumerate(texts):
+    for i, text in texts.items():
         words = (text or "").lower().split()
-        sets[100 - i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
-                    group[a] = group[b] = min(group[a], group[b])
-    want = {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+        sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0]
+    group, before = {i: i for i in sets}, None
+    while before != group:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {(i, len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
+def test_groups_equal_brute_force(spark, texts):
+    docs = spark.createDataFrame([(100 - i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, same string")
+    want = brute_force({100 - i: t for i, t in enumerate(texts)})
     assert {tuple(r) for r in near_duplicates.group_documents(docs).collect()} == want
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
 
 
+def edited_copies(n: int) -> dict[int, str]:
+    """Made-up copies of one text, most with as many changes as make or break a link. Some share
+    a change, some lack words."""
+    rng, base = random.Random(7), made_up(8, 100)
+    found = {}
+    for i in range(n):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 2, 3, 3, 4])):
+            words[rng.randrange(len(words))] = rng.choice(["shared", "common", f"own{i}", f"own{i}"])
+        for _ in range(rng.choice([0, 0, 1, 3])):
+            del words[rng.randrange(len(words))]
+        found[i] = " ".join(words)
+    return found
+
+
+def test_copies_near_the_threshold_equal_brute_force(spark):
+    copies = edited_copies(150)
+    docs = spark.createDataFrame(list(copies.items()), "doc_id long, text string")
+    want = brute_force(copies)
+    assert len({r[2] for r in want}) > 20
+    assert {tuple(r) for r in near_duplicates.group_documents(docs).collect()} == want
+
+
 def test_runs_with_less_than_a_shingle(spark):
     """A task may get a few words in all: they are one shingle."""
     words = ["one", "two", "three", "four", "five", "six"]
