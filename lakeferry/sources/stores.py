@@ -18,13 +18,14 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.naming import qualified, quote_ident
-from lakeferry.operators.profile import col_of
+from lakeferry.operators.profile import col_of, table_row_counts
 from lakeferry.session import checkpoint_dir
 
 #: Name of the derived partition column of day-partitioned lake tables. It is part of
@@ -175,6 +176,27 @@ class CatalogStore:
     def count(self, namespace: str, table: str) -> int:
         return self.read_layout(namespace, table).count()
 
+    def row_counts(self, namespace: str) -> DataFrame:
+        """``table_name`` and ``row_count`` of every table of a namespace.
+
+        Parquet tables of the session catalog are counted in one scan over the files of all of
+        them, which reads only their footers; other catalogs know themselves which files count."""
+        names = [r["table_name"] for r in self.tables(namespace).collect()]  # one row per table
+        if not names:
+            return self.spark.createDataFrame([], "table_name string, row_count long")
+        if self.catalog or self.file_format != "parquet":
+            return table_row_counts({n: self.read_layout(namespace, n) for n in names})
+        described = self.spark.sql(f"DESCRIBE NAMESPACE {qualified(self.namespace(namespace))}")
+        root = described.where("info_name = 'Location'").first()["info_value"]
+        root = unquote(root.rstrip("/"))
+        folders = {physical_name(n): n for n in names}
+        files = self.spark.read.schema("unread int").option("recursiveFileLookup", True).parquet(*[f"{root}/{f}" for f in folders])
+        depth = len(re.sub(r"^\w+:/*", "", root).strip("/").split("/"))
+        folder = F.get(F.split(F.regexp_replace("_metadata.file_path", r"^\w+:/*", ""), "/"), F.lit(depth))
+        counted = files.groupBy(folder.alias("folder")).count()
+        listed = self.spark.createDataFrame(list(folders.items()), "folder string, table_name string")
+        return listed.join(counted, "folder", "left").select("table_name", F.coalesce("count", F.lit(0)).alias("row_count"))
+
     def properties(self, namespace: str, table: str) -> dict[str, str]:
         return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(namespace, table)}").collect()}
 

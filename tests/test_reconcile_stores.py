@@ -77,3 +77,16 @@ def test_names_that_differ_only_by_case_match_by_spelling(spark):
     target = inventory([("orders", 7), ("Orders", 5), ("ITEMS", 2), ("items", 9)])
     rows = reconcile.reconcile(source, target, True).select("table_name", "upstream_rows", "downstream_rows").collect()
     assert sorted(map(tuple, rows), key=str) == [("Items", 2, 2), ("Orders", 5, 5), ("items", None, 9), ("orders", 7, 7)]
+
+
+def test_all_tables_are_counted_in_one_scan(spark):
+    store = CatalogStore(spark, location=scratch_path(spark, "counted tables"), prefix="counted_")
+    sizes = {"plain": 3, "\u00e4rger & co.": 4, "by day": 500, "none": 0}
+    for name, n in sizes.items():
+        rows = spark.range(n).select("id", F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 3).cast("int")).alias("d"))
+        store.replace(rows, "s", name, day_of="d" if name == "by day" else None)
+    store.create("s", "created", [("id", rows.schema["id"].dataType, True)])
+    assert dict(map(tuple, store.row_counts("s").collect())) == sizes | {"created": 0}
+    plan = store.row_counts("s")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "ReadSchema: struct<>" in plan
+    assert store.row_counts("absent").count() == 0
