@@ -95,6 +95,13 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / used)
 
 
+def cuts_below(value: Column, cuts: list[float]) -> Column:
+    """How many of the sorted ``cuts`` are below a value, found by bisection."""
+    held = F.split(F.lit(",".join(map(repr, cuts))), ",").cast("array<double>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(held, found + step - 1) < value, found + step).otherwise(found))
+
+
 def with_next(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Window]:
     """Add ``next``, the text after each in descending order of ``key``; after the last
     comes the first. Rows are dealt into ranges of keys, and each range also gets a copy of
@@ -103,7 +110,7 @@ def with_next(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Window]:
     parts = 4 * partitions(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"), F.xxhash64(text).alias("tie"))
     cuts = sorted(set(rows.select(F.col("key").cast("double")).approxQuantile("key", [k / parts for k in range(1, parts)], 0.2 / parts)))
-    part = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda cut: cut < F.col("key"))) if cuts else F.lit(0)
+    part = cuts_below(F.col("key"), cuts) if cuts else F.lit(0)
     rows = rows.withColumn("part", F.when(F.col("key").isNull(), -1).otherwise(part))
     first = rows.groupBy("part").agg(F.min(F.struct(-F.col("key"), "tie")).alias("first")).orderBy(F.desc("part")).collect()  # one row per range
     heads = [(before["part"], None if row["first"][0] is None else -row["first"][0], row["first"][1]) for before, row in zip(first, first[1:] + first[:1], strict=True)]

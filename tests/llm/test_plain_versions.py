@@ -42,6 +42,13 @@ def test_signatures_equal_a_plain_version(spark):
     assert {r[0]: r[1] for r in rows} == {k: plain_signature(t) for k, t in enumerate(texts)}
 
 
+def test_cuts_below_equal_a_count(spark):
+    for n in (1, 2, 7, 8, 1000):
+        cuts = [k * 1.5 for k in range(n)]
+        rows = spark.range(-3, 1600, 7).select("id", fingerprints.cuts_below(F.col("id"), cuts)).collect()
+        assert [r[1] for r in rows] == [sum(c < r[0] for c in cuts) for r in rows]
+
+
 def test_leaks_equal_a_comparison_at_every_place(spark):
     """With three words in all, many texts come close to an item by chance."""
     rng = random.Random(2)
