@@ -113,3 +113,10 @@ def test_models_read_whole_urls(spark):
     rules = [urls.Rule("allow", "a.com", "/"), urls.Rule("block", "b.com", "/")]
     found = {r["page_id"]: r for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
     assert found[100]["host"] == "" and found[100]["difference"] > found[101]["difference"]
+
+
+def test_url_models_are_never_sent_whole_to_every_task(spark, capsys):
+    rows = [(i, f"x://{'ab'[i % 2]}.com/{i}", i % 2, 1 - i % 2) for i in range(20)]
+    urls.score(spark.createDataFrame(rows, "row long, text string, allowed int, blocked int")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
