@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.naming import LAKE_SUFFIX, target_schema_col
@@ -41,13 +42,21 @@ def with_digest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row", F.unhex(F.sha2(F.to_json("cells"), 256)))
 
 
+def table_list(spark: SparkSession, tables: Collection[tuple], schema: str) -> DataFrame:
+    """A list of tables whose size Spark knows when it plans a join, so that all rows needn't be
+    shuffled to meet a short list."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    return spark.createDataFrame(pa.table({n: [t[k] for t in tables] for k, n in enumerate(names)}), schema)
+
+
 def row_changes(source: DataFrame, held: DataFrame) -> DataFrame:
-    """Rows whose number in the lake (``held``) must change, and to how many ``copies``.
+    """Rows whose number in the lake (``held``) must change, and to how many ``copies``. Both sides
+    come with their digests.
 
     ``migrated_at`` tells apart copies that came with different runs, of which the oldest stay; it
     is null for rows to add."""
-    wanted = with_digest(source).select(*ROW, F.lit(None).cast("string").alias("migrated_at"), F.lit(1).alias("wanted"), F.lit(0).alias("held"))
-    there = with_digest(held).select(*ROW, "migrated_at", F.lit(0).alias("wanted"), F.lit(1).alias("held"))
+    wanted = source.select(*ROW, F.lit(None).cast("string").alias("migrated_at"), F.lit(1).alias("wanted"), F.lit(0).alias("held"))
+    there = held.select(*ROW, "migrated_at", F.lit(0).alias("wanted"), F.lit(1).alias("held"))
     counted = wanted.unionByName(there).groupBy(*ROW, "migrated_at").agg(F.sum("wanted").alias("wanted"), F.sum("held").alias("held"))
     same = Window.partitionBy(*ROW)
     older = same.orderBy("migrated_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,9 +67,9 @@ def row_changes(source: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def copies_of(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Each changed row as often as ``copies`` says, its cells taken from ``rows``. The copies of one
-    row are dealt to several tasks if there are many."""
-    found = with_digest(rows).join(changes.where("copies > 0").select(*keys, "copies"), keys)
+    """Each changed row as often as ``copies`` says, its cells taken from ``rows``, which come with
+    their digests. The copies of one row are dealt to several tasks if there are many."""
+    found = rows.join(changes.where("copies > 0").select(*keys, "copies"), keys)
     once = found.groupBy(*keys, "copies").agg(F.any_value("cells").alias("cells"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = once.withColumn("part", F.explode(F.expr(f"sequence(0, (copies - 1) div {COPIES_AT_ONCE})"))).repartition(parts, "row", "part")
@@ -89,9 +98,11 @@ def refresh_databases(
     spark = source_rows.sparkSession
     tables = [t for t in staged_tables(src_objects, lake_tables).collect() if (t["database_name"], t["schema_name"], t["table_name"]) not in elsewhere]  # one row per table
     own = [(t["object_id"], t["namespace"], t["lake_table"]) for t in tables if not t["shared"]]
-    named = spark.createDataFrame(own, "object_id long, namespace string, table_name string")
-    source = source_rows.join(named, "object_id").select(*TABLE, "cells")
-    held = lake.read().join(named, TABLE, "left_semi")
+    named = table_list(spark, own, "object_id long, namespace string, table_name string")
+    # Digests are made before the joins, so that a shuffle for a long list of tables moves only these.
+    # A semi join would be moved below them; each lake table is named once.
+    source = with_digest(source_rows.select("object_id", "cells")).join(named, "object_id").drop("object_id")
+    held = with_digest(lake.read()).join(named, TABLE).drop("object_id")
 
     before = lake.counts()
     changes = materialise(row_changes(source, held))
@@ -99,13 +110,14 @@ def refresh_databases(
     totals = changes.groupBy(*TABLE).agg(F.sum(F.when(is_new, F.col("copies")).otherwise(0)), F.sum(F.when(is_new, 0).otherwise(F.col("held") - F.col("copies"))))
     counts = {(r[0], r[1]): (r[2], r[3]) for r in totals.collect()}  # one row per changed table
 
-    shrunk = spark.createDataFrame([t for t, (_, removed) in counts.items() if removed], "namespace string, table_name string")
+    shrunk = table_list(spark, [t for t, (_, removed) in counts.items() if removed], "namespace string, table_name string")
     added = copies_of(source, changes.where(is_new), ROW).withColumn("migrated_at", F.lit(run_time))
     if any(removed for _, removed in counts.values()):
         fewer = changes.where(~is_new)
         timed = [*ROW, "migrated_at"]
-        rest = with_digest(held.join(shrunk, TABLE, "left_semi")).join(fewer, timed, "left_anti").drop("row")
-        rest = rest.unionByName(copies_of(held, fewer, timed)).unionByName(added.join(shrunk, TABLE, "left_semi"))
+        old = held.join(shrunk, TABLE, "left_semi")
+        rest = old.join(fewer, timed, "left_anti").drop("row")
+        rest = rest.unionByName(copies_of(old, fewer, timed)).unionByName(added.join(shrunk, TABLE, "left_semi"))
         lake.replace_tables(rest, shrunk)
     if any(more and not removed for more, removed in counts.values()):
         lake.append(added.join(shrunk, TABLE, "left_anti"))
