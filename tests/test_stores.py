@@ -1,8 +1,11 @@
 """Staging and loading through catalog stores: replace-whole, day partitions, audit
 and name rules, create-if-absent, truncation and NOT NULL checks."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeferry.operators.schema import NameCollision, audit_columns, lowercase_columns
 from lakeferry.plans import extract, load, stage
@@ -234,3 +237,10 @@ def test_not_null_names_with_quotes_survive_table_properties(spark):
     assert target.create("db", "q", fields)
     assert target.not_null_columns("db", "q") == ["it's", "back\\slash"]
     assert [r[0] for r in target.tables("db").collect()] == ["q"]
+
+
+def test_properties_that_name_urls_or_tokens_are_read_whole(spark):
+    target = CatalogStore(spark, location=scratch_path(spark, "named"), prefix=f"named_{uuid.uuid4().hex[:8]}_")
+    target.create("db", "TokenUrl", [("CallbackUrl", T.StringType(), False)])
+    assert target.not_null_columns("db", "TokenUrl") == ["CallbackUrl"]
+    target.check_owner("db", "TokenUrl", "TokenUrl")
