@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from lakeferry.operators.schema import NameCollision, audit_columns, lowercase_columns
 from lakeferry.plans import extract, load, stage
 from lakeferry.session import scratch_path
+from lakeferry.sources import stores
 from lakeferry.sources.stores import CatalogStore, TableNotFound
 
 
@@ -239,6 +240,21 @@ def test_not_null_names_with_quotes_survive_table_properties(spark):
     assert [r[0] for r in target.tables("db").collect()] == ["q"]
 
 
+def test_few_writers_take_a_large_table_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(stores, "ROWS_PER_TASK", 100)
+    target = CatalogStore(spark, location=scratch_path(spark, "turns"), prefix=f"turns_{uuid.uuid4().hex[:8]}_")
+    target.create("db", "T", [("Id", T.LongType(), False), ("Name", T.StringType(), True)])
+    rows = lambda n: spark.range(n).select(F.col("id").alias("Id"), F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("Name"))
+    sizes = lambda: [r["count"] for r in target.read("db", "T").groupBy(F.input_file_name()).count().collect()]
+    target.append(rows(5), "db", "T")
+    assert load.truncate_reload(rows(950), target, "db", "T", writers=2).passed
+    assert target.read("db", "T").exceptAll(rows(950)).isEmpty() and len(sizes()) == 10 and max(sizes()) <= 100
+    # An input that breaks a rule is found before the old rows go.
+    with pytest.raises(Exception, match="got a null"):
+        target.overwrite(rows(950).withColumn("Id", F.nullif("Id", F.lit(949))), "db", "T", writers=2)
+    assert target.count("db", "T") == 950
+
+
 def test_properties_that_name_urls_or_tokens_are_read_whole(spark):
     target = CatalogStore(spark, location=scratch_path(spark, "named"), prefix=f"named_{uuid.uuid4().hex[:8]}_")
     target.create("db", "TokenUrl", [("CallbackUrl", T.StringType(), False)])
